@@ -379,3 +379,29 @@ def proxy_event_share(spark: SparkSession, root: str) -> DataFrame:
         (F.col("proxy").cast("double") / F.col("located").cast("double")).alias("share"),
     )
 
+
+
+def audience_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Export each region's member emails as one headed CSV folder per region.
+
+    The whole previous export at `out_dir` is replaced. The report is computed
+    from the files just written, read back, so it states what was handed off:
+    rows per region (repeats kept, 0 for a region with no emails) and distinct
+    emails.
+    """
+    from ..session import work_dir
+    from ..sources import files
+
+    inp = Inputs(spark, root)
+    emails = audience.contact_emails(inp.audience_by_area("any"), inp.users, "area")
+    path = out_dir or work_dir(spark, "member_emails_by_area")
+    files.export_csv(emails.select("email", "area"), path, partition_by=["area"])
+    written = files.read_partitioned_csv(spark, path, ["email"], ["area"])
+    counts = written.groupBy("area").agg(
+        F.count(F.lit(1)).alias("emails"), F.count_distinct("email").alias("distinct_emails")
+    )
+    return inp.areas.join(counts, "area", "left").select(
+        "area",
+        F.coalesce("emails", F.lit(0)).cast("long").alias("emails"),
+        F.coalesce("distinct_emails", F.lit(0)).cast("long").alias("distinct_emails"),
+    )
