@@ -1,0 +1,47 @@
+"""Merging new batches into maintained per-user tables instead of recomputing
+history: additive address counts with re-ranking of touched users, additive
+keyed counters, and insert-if-absent rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .activity import COUNT_COLUMNS, rank_user_ips
+
+
+def add_user_ip_counts(live: DataFrame, delta: DataFrame) -> DataFrame:
+    """The ranked count table after adding `delta` (user_id, ip, ipv4, num_events).
+
+    Rows of users the batch does not touch are kept as stored, ranks included;
+    only touched users are summed and re-ranked. The touched-user set is a
+    distinct over the batch, so the split is one shuffle of user ids.
+    """
+    touched = delta.select("user_id").distinct()
+    kept = live.join(touched, "user_id", "left_anti")
+    changed = (
+        live.join(touched, "user_id", "left_semi")
+        .select("user_id", "ip", "ipv4", "num_events")
+        .unionByName(delta.select("user_id", "ip", "ipv4", "num_events"))
+        .groupBy("user_id", "ip")
+        .agg(F.first("ipv4").alias("ipv4"), F.sum("num_events").cast("long").alias("num_events"))
+    )
+    return kept.select(*COUNT_COLUMNS).unionByName(rank_user_ips(changed).select(*COUNT_COLUMNS))
+
+
+def add_counters(live: DataFrame, delta: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Keyed counters after adding `delta`; new keys are inserted."""
+    cols = [*keys, value]
+    return (
+        live.select(*cols)
+        .unionByName(delta.select(*cols))
+        .groupBy(*keys)
+        .agg(F.sum(value).cast("long").alias(value))
+    )
+
+
+def insert_absent(live: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored rows plus the batch rows not already stored (whole-row equality, NULLs equal)."""
+    return live.unionByName(rows.select(*live.columns)).distinct()

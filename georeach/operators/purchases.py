@@ -92,3 +92,34 @@ def user_purchase_ip(
     """Distinct successful purchases of identified users, with address and account email."""
     known = purchase_sources(actions, steps, mobile_feeds, billing).where(F.col("user_id").isNotNull())
     return attach_email(known, users).select(*USER_PURCHASE_COLUMNS).distinct()
+
+
+def purchase_candidates(actions: DataFrame, steps: DataFrame, mobile_feeds: Sequence[DataFrame]) -> DataFrame:
+    """Rows of every channel that pass its filter, before identity recovery.
+
+    One shape for all feeds, (user_id, timestamp, context_ip, lookup_email),
+    so streams of the four feeds can be unioned: `lookup_email` is the
+    checkout email, the email inside the confirmation URL, or NULL for the
+    app stores, which recover no identity.
+    """
+    parts = [
+        actions.where(web_action_filter()).select("user_id", "timestamp", "context_ip", F.col("email").alias("lookup_email")),
+        steps.where(web_step_filter()).select(
+            "user_id", "timestamp", "context_ip", url_param_email("context_page_url", URL_EMAIL_PARAM).alias("lookup_email")
+        ),
+    ]
+    parts += [
+        f.where(app_filter()).select("user_id", "timestamp", "context_ip", F.lit(None).cast("string").alias("lookup_email"))
+        for f in mobile_feeds
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def resolve_purchases(candidates: DataFrame, billing: DataFrame, users: DataFrame) -> DataFrame:
+    """Identified purchase rows with address and account email, not de-duplicated."""
+    resolved = resolve_user_ids(candidates, billing_identities(billing), "lookup_email")
+    known = _as_purchases(resolved).where(F.col("user_id").isNotNull())
+    return attach_email(known, users).select(*USER_PURCHASE_COLUMNS)

@@ -1,0 +1,129 @@
+"""Merge-maintained tables on a shared folder, with a ledger of merged batches.
+
+Plain Parquet has no MERGE, so a maintained table is a folder of numbered
+generations, each a complete copy of the table after a merge:
+
+    <store>/g=000000000042/        the table after merge 42
+    <store>/_commits/g=000000000042  commit record: every batch key merged so far
+
+The commit record is written under a hidden temporary name and renamed only
+after its generation is completely written, so readers take the newest
+committed generation and never see a partial one. The newest record is also
+the ledger. A merge skips batch keys the ledger already holds, which makes
+re-applying a batch safe (a stream replaying its last micro-batch after a
+restart, a rerun of a daily job, an overlapping backfill). Several pending
+batches can be merged into one generation (catching up after downtime);
+each key is still recorded on its own. A stopped merge leaves an
+uncommitted folder that the next merge of that generation number
+overwrites. Older generations stay for the owner's retention policy; nothing
+here deletes stored data.
+
+File access goes through the Hadoop FileSystem of the session, so HDFS,
+object stores and local paths behave alike. With a table format that has
+MERGE INTO, `merge` maps onto one statement and this module is not needed.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMMITS = "_commits"
+_PREFIX = "g="
+_WIDTH = 12
+_KEY = re.compile(r"\A[A-Za-z0-9][A-Za-z0-9._:-]*\Z")
+
+
+def _fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _generation_path(store: str, gen: int) -> str:
+    return f"{store.rstrip('/')}/{_PREFIX}{gen:0{_WIDTH}d}"
+
+
+def _commit_path(store: str, gen: int) -> str:
+    return f"{store.rstrip('/')}/{COMMITS}/{_PREFIX}{gen:0{_WIDTH}d}"
+
+
+def live_generation(spark: SparkSession, store: str) -> int | None:
+    """Number of the newest committed generation, or None for a new store."""
+    fs, root = _fs(spark, f"{store.rstrip('/')}/{COMMITS}")
+    if not fs.exists(root):
+        return None
+    gens = [
+        int(s.getPath().getName()[len(_PREFIX):])
+        for s in fs.listStatus(root)
+        if s.getPath().getName().startswith(_PREFIX)
+    ]
+    return max(gens) if gens else None
+
+
+def merged_batches(spark: SparkSession, store: str) -> set[str]:
+    """Every batch key merged into the live generation."""
+    return _ledger(spark, store, live_generation(spark, store))
+
+
+def _ledger(spark: SparkSession, store: str, gen: int | None) -> set[str]:
+    if gen is None:
+        return set()
+    fs, p = _fs(spark, _commit_path(store, gen))
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return {line for line in text.splitlines() if line}
+
+
+def _commit(spark: SparkSession, store: str, gen: int, keys: set[str]) -> None:
+    final = _commit_path(store, gen)
+    fs, tmp = _fs(spark, f"{store.rstrip('/')}/{COMMITS}/.pending-{gen:0{_WIDTH}d}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray("\n".join(sorted(keys)) + "\n", "utf-8"))
+    finally:
+        out.close()
+    _, dst = _fs(spark, final)
+    if not fs.rename(tmp, dst):
+        raise OSError(f"could not commit generation {gen} of {store}")
+
+
+def read_live(spark: SparkSession, store: str, empty: DataFrame) -> DataFrame:
+    """The live table, or `empty` (a DataFrame with the table's schema) before the first merge."""
+    gen = live_generation(spark, store)
+    if gen is None:
+        return empty
+    return spark.read.schema(empty.schema).parquet(_generation_path(store, gen))
+
+
+def merge(
+    spark: SparkSession,
+    store: str,
+    batches: str | Sequence[str],
+    empty: DataFrame,
+    combine: Callable[[DataFrame, list[str]], DataFrame],
+) -> list[str]:
+    """Merge the batches not merged yet as the next generation; returns their keys.
+
+    `combine(live, pending)` receives the live table and the pending keys and
+    returns the complete table after applying exactly those batches. Nothing
+    is written when every key is merged already.
+    """
+    keys = [batches] if isinstance(batches, str) else list(batches)
+    for k in keys:
+        if not _KEY.match(k):
+            raise ValueError(f"batch key {k!r} must be letters, digits, '.', '_', ':' or '-'")
+    gen = live_generation(spark, store)
+    done = _ledger(spark, store, gen)
+    pending = [k for k in dict.fromkeys(keys) if k not in done]
+    if not pending:
+        return []
+    live = empty if gen is None else spark.read.schema(empty.schema).parquet(_generation_path(store, gen))
+    nxt = 0 if gen is None else gen + 1
+    combine(live, pending).write.mode("overwrite").parquet(_generation_path(store, nxt))
+    _commit(spark, store, nxt, done | set(pending))
+    return pending
