@@ -37,3 +37,18 @@ def test_query_matches_sql(spark, name, folder):
     fn, statement = CASES[name]
     root = data_dir(folder)
     assert_same_rows(fn(spark, root), duckdb_rows(root, statement))
+
+
+EXTRA = {
+    "ip_location_load_report": (core.ip_location_load_report, sql.IP_LOCATION_LOAD_REPORT_SQL),
+    "refresh_user_ip_tables": (core.refresh_user_ip_tables, sql.REFRESH_USER_IP_TABLES_SQL),
+    "audience_export": (locations.audience_export, sql.AUDIENCE_EXPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(EXTRA))
+def test_job_report_matches_sql(spark, name, folder):
+    fn, statement = EXTRA[name]
+    root = data_dir(folder)
+    assert_same_rows(fn(spark, root), duckdb_rows(root, statement))
