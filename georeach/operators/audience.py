@@ -29,10 +29,11 @@ def active_members(subs: DataFrame, as_of: str | _dt.datetime | Column) -> DataF
 def region_blocks_by_area(ip_loc: DataFrame, zips_by_area: DataFrame) -> DataFrame:
     """(area, network, bounds, postal_code) of every region's blocks, once per area.
 
-    The (area, postal_code) lookup is bounded by the national ZIP list times
-    the number of regions, so it is broadcast onto the block scan.
+    The (area, postal_code) lookup grows with the number of regions, so the
+    join strategy is left to Spark's measured sizes: a broadcast while the
+    lookup is under the broadcast threshold, a shuffle join beyond it.
     """
-    lookup = F.broadcast(zips_by_area.select("area", "postal_code").distinct())
+    lookup = zips_by_area.select("area", "postal_code").distinct()
     located = ip_loc.where(F.col(START).isNotNull() & F.col(LAST).isNotNull())
     return located.join(lookup, "postal_code", "inner").select("area", "network", START, LAST, "postal_code")
 

@@ -69,11 +69,12 @@ def ip_location(blocks: DataFrame) -> DataFrame:
 def blocks_in_region(blocks: DataFrame, zipcodes: DataFrame, postal_col: str = "postal_code") -> DataFrame:
     """Blocks whose ZIP is in the region's lookup; a ZIP listed twice keeps a block once.
 
-    The lookup is bounded by the national ZIP list (tens of thousands of rows),
-    so it is broadcast and the block table is filtered where it lies.
+    The lookup is bounded by the national ZIP list; Spark broadcasts it when
+    its measured size is under the broadcast threshold, so the block table
+    is filtered where it lies, and shuffles both sides otherwise.
     """
     zips = zipcodes.select(F.col(postal_col).alias("postal_code")).where(F.col("postal_code").isNotNull())
-    return blocks.join(F.broadcast(zips), "postal_code", "left_semi")
+    return blocks.join(zips, "postal_code", "left_semi")
 
 
 def block_problems(ip_loc: DataFrame) -> DataFrame:

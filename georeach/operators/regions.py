@@ -24,10 +24,12 @@ def zip_candidates(zips: DataFrame, location_types: Sequence[str] = LOCATION_TYP
 def zips_in_cities(zips: DataFrame, cities: DataFrame) -> DataFrame:
     """Rows whose city is on its own state's list; exact, case-sensitive text.
 
-    A hand-kept city list is bounded by the number of places in the national
-    ZIP list, so it is broadcast to the ZIP scan.
+    The city list is small, but it is not forced into a broadcast: Spark
+    broadcasts it when its measured size is under the broadcast threshold
+    (adaptive execution re-plans from runtime statistics) and shuffles
+    otherwise.
     """
-    return zips.join(F.broadcast(cities.select("State", "City").distinct()), ["State", "City"], "left_semi")
+    return zips.join(cities.select("State", "City").distinct(), ["State", "City"], "left_semi")
 
 
 def normalize_postal_codes(df: DataFrame, column: str = "Zipcode", as_written: bool = False) -> DataFrame:
@@ -51,9 +53,7 @@ def metro_zipcodes(zips: DataFrame, cities: DataFrame, area: str | None = None,
 
 def metro_zipcodes_by_area(zips: DataFrame, cities: DataFrame) -> DataFrame:
     """Distinct (area, postal_code) of every region in the city list at once."""
-    picked = zip_candidates(zips).join(
-        F.broadcast(cities.select("area", "State", "City").distinct()), ["State", "City"], "inner"
-    )
+    picked = zip_candidates(zips).join(cities.select("area", "State", "City").distinct(), ["State", "City"], "inner")
     return picked.select("area", pad_postal_code("Zipcode").alias("postal_code")).distinct()
 
 

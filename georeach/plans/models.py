@@ -91,7 +91,7 @@ def in_region_model(spark: SparkSession, root: str, area: str = DEFAULT_AREA) ->
     1 when any billing ZIP is a region ZIP.
     """
     inp = Inputs(spark, root)
-    region = F.broadcast(inp.metro_zipcodes(area).select(F.col("postal_code").alias("rz")).distinct())
+    region = inp.metro_zipcodes(area).select(F.col("postal_code").alias("rz")).distinct()
     ev = _with_shares(zip_evidence(inp)).join(region, F.col("postal_code") == F.col("rz"), "left")
     inside = F.col("rz").isNotNull()
     best_event_zip = F.max(F.struct(F.col("event_n"), inside.alias("in"))).alias("top")
