@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ip import ipv4_to_long
-from .identity import account_identities, resolve_user_ids
+from .identity import account_identities, drop_unidentified, resolve_user_ids
+from .sets import union_sources
 
 COUNT_COLUMNS = ("user_id", "ip", "ipv4", "num_events", "num_events_rank")
 TOP_COLUMNS = ("user_id", "ip", "ipv4", "num_events")
@@ -28,7 +29,7 @@ def resolved_event_pairs(tracks: DataFrame, users: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("pairs"))
     resolved = resolve_user_ids(pre, account_identities(users), "email")
     return (
-        resolved.where(F.col("user_id").isNotNull())
+        drop_unidentified(resolved)
         .groupBy("user_id", "ip")
         .agg(F.sum("pairs").alias("pairs"))
     )
@@ -49,9 +50,7 @@ def count_events_by_ip(sources: Sequence[DataFrame], users: DataFrame) -> DataFr
         resolved_event_pairs(df, users).select("user_id", "ip", (F.col("pairs") * w).alias("num_events"))
         for df, w in weights.values()
     ]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+    merged = union_sources(parts)
     if len(parts) > 1:
         merged = merged.groupBy("user_id", "ip").agg(F.sum("num_events").alias("num_events"))
     return merged.select("user_id", "ip", ipv4_to_long("ip").alias("ipv4"), F.col("num_events").cast("long"))
@@ -95,3 +94,14 @@ def user_event_ip_counts(sources: Sequence[DataFrame], users: DataFrame) -> Data
 def user_top_ip(sources: Sequence[DataFrame], users: DataFrame) -> DataFrame:
     """Each user's busiest IP, from raw events."""
     return top_ip_per_user(count_events_by_ip(sources, users)).select(*TOP_COLUMNS)
+
+
+def with_ipv4(df: DataFrame, ip_col: str = "ip", out: str = "ipv4") -> DataFrame:
+    """Adds the integer join key of an address column (NULL unless a dotted quad)."""
+    return df.withColumn(out, ipv4_to_long(ip_col))
+
+
+def merge_event_counts(parts: Sequence[DataFrame]) -> DataFrame:
+    """Sum per-source (user_id, ip, ipv4, events) counts as `num_events`, known users only."""
+    merged = drop_unidentified(union_sources([p.select("user_id", "ip", "ipv4", "events") for p in parts]))
+    return merged.groupBy("user_id", "ip", "ipv4").agg(F.sum("events").cast("long").alias("num_events"))

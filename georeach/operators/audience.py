@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .range_join import LAST, START, geolocate
+from .sets import union_audiences
 
 STRATEGIES = ("any", "purchase_first")
 
@@ -42,8 +43,8 @@ def member_addresses(members: DataFrame, purchases: DataFrame, top_ips: DataFram
     """Distinct (user_id, ipv4, source) of members' purchase and busiest addresses."""
     p = purchases.select("user_id", "ipv4", F.lit("purchase").alias("source"))
     t = top_ips.select("user_id", "ipv4", F.lit("top_ip").alias("source"))
-    addrs = p.unionByName(t).where(F.col("ipv4").isNotNull()).distinct()
-    return addrs.join(members.select("user_id"), "user_id", "left_semi")
+    addrs = union_audiences([p.where(F.col("ipv4").isNotNull()), t.where(F.col("ipv4").isNotNull())])
+    return member_ips(addrs, members)
 
 
 def member_audience(
@@ -81,3 +82,8 @@ def contact_emails(audience: DataFrame, users: DataFrame, group_col: str | None
     if group_col:
         return with_email.join(audience.select("user_id", group_col), "user_id", "inner").select(group_col, "email")
     return with_email.join(audience.select("user_id"), "user_id", "left_semi").select("email")
+
+
+def member_ips(user_ips: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of a user-address table that belong to current members."""
+    return user_ips.join(members.select("user_id"), "user_id", "left_semi")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import url_param_email
+
 _MATCH = "_matched_user_id"
 _KEY = "_identity_email"
 
@@ -57,3 +59,16 @@ def identification_method(events: DataFrame, identities: DataFrame, email_col: s
         F.when(F.col(id_col).isNotNull(), "own_id").when(F.col(_MATCH).isNotNull(), "email").otherwise("unresolved")
     )
     return joined.withColumn("method", method).withColumn(id_col, F.coalesce(F.col(id_col), F.col(_MATCH))).drop(_MATCH)
+
+
+def drop_unidentified(df: DataFrame, column: str = "user_id") -> DataFrame:
+    """Rows whose id (or email) column is not NULL."""
+    return df.where(F.col(column).isNotNull())
+
+
+def resolve_user_ids_from_url(
+    events: DataFrame, identities: DataFrame, url_col: str, param: str = "userEmail", id_col: str = "user_id"
+) -> DataFrame:
+    """Fill a missing user id from the identity whose email is the URL's `param` value."""
+    with_key = events.withColumn("_url_email", url_param_email(url_col, param))
+    return resolve_user_ids(with_key, identities, "_url_email", id_col).drop("_url_email")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..functions.ip import ipv4_to_long
 from ..functions.text import url_param_email
-from .identity import billing_identities, resolve_user_ids
+from .identity import billing_identities, drop_unidentified, resolve_user_ids
+from .sets import distinct_rows, union_sources
 
 PURCHASE_COLUMNS = ("user_id", "timestamp", "ip", "ipv4")
 USER_PURCHASE_COLUMNS = ("user_id", "email", "timestamp", "ip", "ipv4")
@@ -75,10 +76,7 @@ def purchase_sources(
     ids = billing_identities(billing)
     parts = [web_action_purchases(actions, ids), web_confirmation_purchases(steps, ids)]
     parts += [mobile_purchases(f) for f in mobile_feeds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_sources(parts)
 
 
 def attach_email(purchases: DataFrame, users: DataFrame) -> DataFrame:
@@ -90,8 +88,8 @@ def user_purchase_ip(
     actions: DataFrame, steps: DataFrame, mobile_feeds: Sequence[DataFrame], billing: DataFrame, users: DataFrame
 ) -> DataFrame:
     """Distinct successful purchases of identified users, with address and account email."""
-    known = purchase_sources(actions, steps, mobile_feeds, billing).where(F.col("user_id").isNotNull())
-    return attach_email(known, users).select(*USER_PURCHASE_COLUMNS).distinct()
+    known = drop_unidentified(purchase_sources(actions, steps, mobile_feeds, billing))
+    return distinct_rows(attach_email(known, users).select(*USER_PURCHASE_COLUMNS))
 
 
 def purchase_candidates(actions: DataFrame, steps: DataFrame, mobile_feeds: Sequence[DataFrame]) -> DataFrame:
@@ -112,10 +110,7 @@ def purchase_candidates(actions: DataFrame, steps: DataFrame, mobile_feeds: Sequ
         f.where(app_filter()).select("user_id", "timestamp", "context_ip", F.lit(None).cast("string").alias("lookup_email"))
         for f in mobile_feeds
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_sources(parts)
 
 
 def resolve_purchases(candidates: DataFrame, billing: DataFrame, users: DataFrame) -> DataFrame:
@@ -123,3 +118,8 @@ def resolve_purchases(candidates: DataFrame, billing: DataFrame, users: DataFram
     resolved = resolve_user_ids(candidates, billing_identities(billing), "lookup_email")
     known = _as_purchases(resolved).where(F.col("user_id").isNotNull())
     return attach_email(known, users).select(*USER_PURCHASE_COLUMNS)
+
+
+def with_url_param(events: DataFrame, url_col: str = "context_page_url", param: str = URL_EMAIL_PARAM, out: str = "url_email") -> DataFrame:
+    """Adds the decoded, quote-stripped value of a URL query parameter (NULL when absent)."""
+    return events.withColumn(out, url_param_email(url_col, param))

@@ -104,3 +104,38 @@ def signup_majority(counts: DataFrame, signups: DataFrame, threshold: float = 0.
         F.count_if(F.col("ratio") > threshold).alias("above_50"),
         F.count_if(F.col("ratio") <= threshold).alias("below_50"),
     )
+
+
+def with_user_total(counts: DataFrame, count_col: str = "num_events") -> DataFrame:
+    """Adds each user's total over all their rows as `all_events` (whole-partition frame)."""
+    return counts.withColumn("all_events", F.sum(count_col).over(Window.partitionBy("user_id")))
+
+
+def join_anchor(counts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Pairs each user-address row with the user's anchor (latest purchase or signup); users without one drop out."""
+    return counts.join(anchors, "user_id", "inner")
+
+
+def flag_anchor_ip(df: DataFrame, prefix: str, ip_col: str = "ip", count_col: str = "num_events") -> DataFrame:
+    """`<prefix>_ip_flag` TRUE where the address text equals `<prefix>_ip`, and
+    `<prefix>_ip_events` the row's count there; both NULL on other rows."""
+    flag = F.when(F.col(ip_col) == F.col(f"{prefix}_ip"), F.lit(True))
+    return df.withColumn(f"{prefix}_ip_flag", flag).withColumn(
+        f"{prefix}_ip_events", F.when(F.col(f"{prefix}_ip_flag"), F.col(count_col))
+    )
+
+
+def flag_same_postal_code(df: DataFrame, zip_col: str = "postal_code", anchor_col: str = "anchor_zip") -> DataFrame:
+    """`same_postal_code` TRUE when both ZIPs are equal, else NULL (unknown counts as not the same);
+    the ZIPs are shown with a missing one as the text 'NULL', after comparing the raw values."""
+    same = F.when(F.col(zip_col) == F.col(anchor_col), F.lit(True))
+    return (
+        df.withColumn("same_postal_code", same)
+        .withColumn(zip_col, F.coalesce(F.col(zip_col), F.lit("NULL")))
+        .withColumn(anchor_col, F.coalesce(F.col(anchor_col), F.lit("NULL")))
+    )
+
+
+def count_users_where(df: DataFrame, conditions: dict) -> DataFrame:
+    """One row of exact distinct-user counts, one column per named condition."""
+    return df.agg(*[F.count_distinct(F.when(cond, F.col("user_id"))).alias(name) for name, cond in conditions.items()])
