@@ -2,10 +2,12 @@
 shuffle of distinct pairs: distinct users per ZIP, region reach and the
 distribution of events per user.
 
-HyperLogLog++ (`approx_count_distinct`) keeps one fixed-size register array
-per group and merges partial sketches map-side, so the distinct
-(group, user) pairs never cross the network. Quantiles use Spark's
-Greenwald-Khanna summaries (`percentile_approx`), also merged map-side.
+Distinct counts use HLL sketches (`hll_sketch_agg`): one compact binary
+sketch per group, built map-side and merged after the shuffle, so the
+distinct (group, user) pairs never cross the network. The sketches are
+mergeable (`hll_union_agg`), so per-day sketches can be stored and combined
+later. Quantiles use Spark's Greenwald-Khanna summaries
+(`percentile_approx`), also merged map-side.
 """
 
 from __future__ import annotations
@@ -17,16 +19,20 @@ from ..operators import audience
 from ..operators.range_join import geolocate
 from .common import Inputs
 
-# Relative standard deviation of the distinct-count sketches: 1% per ZIP
-# (error bars over thousands of ZIPs), 0.5% for the handful of region totals.
-ZIP_RSD = 0.01
-REGION_RSD = 0.005
+# log2 of the sketch size K; the relative standard error is about 1.04 / sqrt(K):
+# 1.6% per ZIP (error bars over thousands of ZIPs), 0.4% for the few region totals.
+ZIP_LG_K = 12
+REGION_LG_K = 16
 # Rank error of the quantile summaries is 1 / accuracy of the user count.
 QUANTILE_ACCURACY = 10_000
 TOP_IPS = 100
 
 
-def approx_distinct_users_per_zip(spark: SparkSession, root: str, rsd: float = ZIP_RSD) -> DataFrame:
+def _distinct_estimate(col: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_users_per_zip(spark: SparkSession, root: str, lg_k: int = ZIP_LG_K) -> DataFrame:
     """Estimated distinct identified users per ZIP of their located events.
 
     Only ZIPs with at least one located identified user appear.
@@ -34,7 +40,7 @@ def approx_distinct_users_per_zip(spark: SparkSession, root: str, rsd: float = Z
     inp = Inputs(spark, root)
     zoned = inp.ip_location.where(F.col("postal_code").isNotNull())
     located = geolocate(inp.resolved_pairs.select("user_id", "ipv4"), zoned, block_cols=["postal_code"])
-    return located.groupBy("postal_code").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+    return located.groupBy("postal_code").agg(_distinct_estimate("user_id", lg_k).alias("users_estimate"))
 
 
 def approx_top_ips(spark: SparkSession, root: str, k: int = TOP_IPS) -> DataFrame:
@@ -62,7 +68,7 @@ def approx_events_per_user_quantiles(spark: SparkSession, root: str, accuracy: i
     )
 
 
-def approx_region_reach(spark: SparkSession, root: str, rsd: float = REGION_RSD) -> DataFrame:
+def approx_region_reach(spark: SparkSession, root: str, lg_k: int = REGION_LG_K) -> DataFrame:
     """Estimated current members located in each region; 0 for a region with none.
 
     The located (member, region) rows are sketched directly, without the
@@ -71,7 +77,7 @@ def approx_region_reach(spark: SparkSession, root: str, rsd: float = REGION_RSD)
     inp = Inputs(spark, root)
     addrs = audience.member_addresses(inp.members, inp.user_purchase_ip, inp.user_top_ip)
     located = geolocate(addrs, inp.region_blocks_by_area, block_cols=["area"])
-    est = located.groupBy("area").agg(F.approx_count_distinct("user_id", rsd).alias("n"))
+    est = located.groupBy("area").agg(_distinct_estimate("user_id", lg_k).alias("n"))
     return inp.areas.join(est, "area", "left").select(
         "area", F.coalesce("n", F.lit(0)).cast("double").alias("members_estimate")
     )

@@ -39,16 +39,22 @@ def scan_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
 class Tables:
     """Lazy access to the raw tables of one folder.
 
-    Each attribute is a fresh DataFrame over the Parquet table, so plans that
-    use a table twice let Spark reuse the exchange instead of caching.
+    Each table's files are listed and its footer read once per instance (one
+    job's plan); every use then projects its own columns from that scan, so
+    each Parquet scan in the plan still reads only the columns it needs and
+    identical subplans share exchanges. Nothing is cached in memory.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._scans: dict[str, DataFrame] = {}
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        return scan_table(self.spark, self.root, name, columns)
+        if name not in self._scans:
+            self._scans[name] = scan_table(self.spark, self.root, name)
+        df = self._scans[name]
+        return df.select(*columns) if columns else df
 
     @property
     def tracks(self) -> DataFrame:
