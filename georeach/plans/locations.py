@@ -405,3 +405,40 @@ def audience_export(spark: SparkSession, root: str, out_dir: str | None = None)
         F.coalesce("emails", F.lit(0)).cast("long").alias("emails"),
         F.coalesce("distinct_emails", F.lit(0)).cast("long").alias("distinct_emails"),
     )
+
+
+def region_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Current members located in two or more regions at once, with those regions.
+
+    Overlapping city lists (a city in two regions, or a member with addresses
+    in two regions) put a member in several audiences. The region list per
+    member is bounded by the number of regions.
+    """
+    inp = Inputs(spark, root)
+    per_user = inp.audience_by_area("any").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("regions"), F.sort_array(F.collect_list("area")).alias("areas")
+    )
+    return per_user.where(F.col("regions") >= 2).select("user_id", F.col("regions").cast("long"), "areas")
+
+
+def signup_location_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per user with a latest signup and a latest located purchase: are they in the same ZIP?
+
+    The signup address is located like the purchase (every containing block
+    with a ZIP); `same_zip` is true when some block ZIP of the signup address
+    equals the purchase's ZIP, false otherwise (also when either ZIP is
+    unknown).
+    """
+    inp = Inputs(spark, root)
+    bought = inp.user_purchase_location.select("user_id", F.col("postal_code").alias("purchase_zip"))
+    signup = inp.user_latest_signup.select("user_id", F.col("ipv4"))
+    zoned = inp.ip_location.where(F.col("postal_code").isNotNull())
+    signup_zips = geolocate(signup, zoned, block_cols=["postal_code"]).select(
+        "user_id", F.col("postal_code").alias("signup_zip")
+    )
+    matched = signup_zips.join(bought, "user_id").where(F.col("signup_zip") == F.col("purchase_zip"))
+    flags = matched.select("user_id").distinct().withColumn("same_zip", F.lit(True))
+    both = bought.join(signup.select("user_id"), "user_id", "inner")
+    return both.join(flags, "user_id", "left").select(
+        "user_id", "purchase_zip", F.coalesce("same_zip", F.lit(False)).alias("same_zip")
+    )

@@ -244,3 +244,23 @@ SELECT user_id, count(*) AS located, count(*) FILTER (WHERE proxy) AS proxy,
        (count(*) FILTER (WHERE proxy)) / count(*) AS share
 FROM flags GROUP BY user_id"""
 )
+
+REGION_OVERLAP_SQL = (
+    _WITH_ALL
+    + """
+SELECT user_id, count(*) AS regions, list_sort(list(area)) AS areas
+FROM (SELECT DISTINCT user_id, area FROM audience_any) GROUP BY user_id HAVING count(*) >= 2"""
+)
+
+SIGNUP_LOCATION_AGREEMENT_SQL = (
+    _WITH_ALL
+    + f""",
+bought AS (SELECT user_id, postal_code AS purchase_zip FROM located_purchase WHERE rn = 1),
+s AS (SELECT user_id, ipv4 FROM signups WHERE rn = 1),
+sz AS (
+  SELECT s.user_id, b.postal_code AS zip FROM s JOIN ip_location b ON s.ipv4 {_IN} WHERE b.postal_code IS NOT NULL
+)
+SELECT p.user_id, p.purchase_zip,
+       EXISTS (SELECT 1 FROM sz WHERE sz.user_id = p.user_id AND sz.zip = p.purchase_zip) AS same_zip
+FROM bought p JOIN s USING (user_id)"""
+)

@@ -29,6 +29,8 @@ NAMES = [
     "zip_centroids",
     "top_ip_drift",
     "proxy_event_share",
+    "region_overlap",
+    "signup_location_agreement",
 ]
 
 
