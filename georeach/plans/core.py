@@ -43,7 +43,7 @@ def ip_location(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     from ..operators.blocks import ip_location as build
 
     path = out_dir or work_dir(spark, "ip_location")
-    build(raw).write.mode("overwrite").parquet(path)
+    build(raw).write.mode("errorifexists").parquet(path)
     table = spark.read.schema(files.ip_location_schema()).parquet(path)
     report = files.load_report(raw).agg(
         F.sum("rows_loaded").alias("loaded"), F.sum(F.when(F.col("status") == "LOADED", 1).otherwise(0)).alias("ok_files")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,10 @@ def _rows_of(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _stage_by_day(spark: SparkSession, df: DataFrame, col: str, path: str) -> DataFrame:
-    """The input written once, partitioned by day, so a day's batch reads only its folder."""
-    df.withColumn(DAY, F.to_date(col)).write.mode("overwrite").partitionBy(DAY).parquet(path)
+    """The input written once per run into a fresh folder under `path`,
+    partitioned by day, so a day's batch reads only its folder."""
+    path = os.path.join(path, uuid.uuid4().hex[:12])
+    df.withColumn(DAY, F.to_date(col)).write.mode("errorifexists").partitionBy(DAY).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -8,6 +8,7 @@ returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -381,20 +382,24 @@ def proxy_event_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def audience_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def audience_export(spark: SparkSession, root: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Export each region's member emails as one headed CSV folder per region.
 
-    The whole previous export at `out_dir` is replaced. The report is computed
-    from the files just written, read back, so it states what was handed off:
-    rows per region (repeats kept, 0 for a region with no emails) and distinct
-    emails.
+    Each export is a complete new folder `<out_dir>/<run id>/area=<area>/`;
+    run ids sort by time, so the newest folder is the current hand-off and
+    replaces the earlier ones for readers, while earlier exports are left
+    for the owner's retention policy rather than deleted. The report is
+    computed from the files just written, read back, so it states what was
+    handed off: rows per region (repeats kept, 0 for a region with no
+    emails) and distinct emails.
     """
     from ..session import work_dir
     from ..sources import files
+    from ..sources.publish import new_run_id
 
     inp = Inputs(spark, root)
     emails = audience.contact_emails(inp.audience_by_area("any"), inp.users, "area")
-    path = out_dir or work_dir(spark, "member_emails_by_area")
+    path = os.path.join(out_dir or work_dir(spark, "member_emails_by_area"), run_id or new_run_id())
     files.export_csv(emails.select("email", "area"), path, partition_by=["area"])
     written = files.read_partitioned_csv(spark, path, ["email"], ["area"])
     counts = written.groupBy("area").agg(

@@ -14,6 +14,7 @@ folder.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,11 +123,11 @@ def watermarked_events_per_zip(
     micro-batch joins against a stored static table.
     """
     work = _work(spark, work, "watermarked_events_per_zip")
-    ranges_path = os.path.join(work, "zip_ranges")
+    ranges_path = os.path.join(work, f"zip_ranges-{uuid.uuid4().hex[:12]}")
     loc = Inputs(spark, root).ip_location.where(
         F.col("postal_code").isNotNull() & F.col(START).isNotNull() & F.col(LAST).isNotNull()
     )
-    quality.merge_ranges(loc, ["postal_code"], START, LAST).write.mode("overwrite").parquet(ranges_path)
+    quality.merge_ranges(loc, ["postal_code"], START, LAST).write.mode("errorifexists").parquet(ranges_path)
     out = os.path.join(work, "daily")
     q = jobs.watermarked_zip_counts(
         _tracks(spark, root, stream_root, max_files_per_trigger),

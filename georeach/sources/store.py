@@ -3,8 +3,8 @@
 Plain Parquet has no MERGE, so a maintained table is a folder of numbered
 generations, each a complete copy of the table after a merge:
 
-    <store>/g=000000000042/        the table after merge 42
-    <store>/_commits/g=000000000042  commit record: every batch key merged so far
+    <store>/g=000000000042-1f3a9c0b/  the table after merge 42 (a fresh folder per attempt)
+    <store>/_commits/g=000000000042    commit record: that folder and every batch key merged so far
 
 The commit record is written under a hidden temporary name and renamed only
 after its generation is completely written, so readers take the newest
@@ -14,8 +14,8 @@ re-applying a batch safe (a stream replaying its last micro-batch after a
 restart, a rerun of a daily job, an overlapping backfill). Several pending
 batches can be merged into one generation (catching up after downtime);
 each key is still recorded on its own. A stopped merge leaves an
-uncommitted folder that the next merge of that generation number
-overwrites. Older generations stay for the owner's retention policy; nothing
+uncommitted folder that readers never see; the next attempt writes a fresh
+folder, so no merge writes over existing files. Older generations stay for the owner's retention policy; nothing
 here deletes stored data.
 
 File access goes through the Hadoop FileSystem of the session, so HDFS,
@@ -26,6 +26,7 @@ MERGE INTO, `merge` maps onto one statement and this module is not needed.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _generation_path(store: str, gen: int) -> str:
-    return f"{store.rstrip('/')}/{_PREFIX}{gen:0{_WIDTH}d}"
+def _new_generation_name(gen: int) -> str:
+    return f"{_PREFIX}{gen:0{_WIDTH}d}-{uuid.uuid4().hex[:8]}"
 
 
 def _commit_path(store: str, gen: int) -> str:
@@ -67,24 +68,30 @@ def merged_batches(spark: SparkSession, store: str) -> set[str]:
     return _ledger(spark, store, live_generation(spark, store))
 
 
-def _ledger(spark: SparkSession, store: str, gen: int | None) -> set[str]:
+def _record(spark: SparkSession, store: str, gen: int | None) -> tuple[str | None, set[str]]:
+    """(data folder, merged batch keys) of a committed generation."""
     if gen is None:
-        return set()
+        return None, set()
     fs, p = _fs(spark, _commit_path(store, gen))
     stream = fs.open(p)
     try:
         text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return {line for line in text.splitlines() if line}
+    folder, *keys = [line for line in text.splitlines() if line]
+    return f"{store.rstrip('/')}/{folder}", set(keys)
+
+
+def _ledger(spark: SparkSession, store: str, gen: int | None) -> set[str]:
+    return _record(spark, store, gen)[1]
 
 
-def _commit(spark: SparkSession, store: str, gen: int, keys: set[str]) -> None:
+def _commit(spark: SparkSession, store: str, gen: int, folder: str, keys: set[str]) -> None:
     final = _commit_path(store, gen)
-    fs, tmp = _fs(spark, f"{store.rstrip('/')}/{COMMITS}/.pending-{gen:0{_WIDTH}d}")
-    out = fs.create(tmp, True)
+    fs, tmp = _fs(spark, f"{store.rstrip('/')}/{COMMITS}/.pending-{folder}")
+    out = fs.create(tmp, False)
     try:
-        out.write(bytearray("\n".join(sorted(keys)) + "\n", "utf-8"))
+        out.write(bytearray("\n".join([folder, *sorted(keys)]) + "\n", "utf-8"))
     finally:
         out.close()
     _, dst = _fs(spark, final)
@@ -94,10 +101,10 @@ def _commit(spark: SparkSession, store: str, gen: int, keys: set[str]) -> None:
 
 def read_live(spark: SparkSession, store: str, empty: DataFrame) -> DataFrame:
     """The live table, or `empty` (a DataFrame with the table's schema) before the first merge."""
-    gen = live_generation(spark, store)
-    if gen is None:
+    data, _ = _record(spark, store, live_generation(spark, store))
+    if data is None:
         return empty
-    return spark.read.schema(empty.schema).parquet(_generation_path(store, gen))
+    return spark.read.schema(empty.schema).parquet(data)
 
 
 def merge(
@@ -118,12 +125,13 @@ def merge(
         if not _KEY.match(k):
             raise ValueError(f"batch key {k!r} must be letters, digits, '.', '_', ':' or '-'")
     gen = live_generation(spark, store)
-    done = _ledger(spark, store, gen)
+    data, done = _record(spark, store, gen)
     pending = [k for k in dict.fromkeys(keys) if k not in done]
     if not pending:
         return []
-    live = empty if gen is None else spark.read.schema(empty.schema).parquet(_generation_path(store, gen))
+    live = empty if data is None else spark.read.schema(empty.schema).parquet(data)
     nxt = 0 if gen is None else gen + 1
-    combine(live, pending).write.mode("overwrite").parquet(_generation_path(store, nxt))
-    _commit(spark, store, nxt, done | set(pending))
+    folder = _new_generation_name(nxt)
+    combine(live, pending).write.mode("errorifexists").parquet(f"{store.rstrip('/')}/{folder}")
+    _commit(spark, store, nxt, folder, done | set(pending))
     return pending

@@ -64,14 +64,19 @@ def test_region_reach_within_bounds(spark, folder):
         assert est[area] == 0 if n == 0 else abs(est[area] - n) <= 0.02 * n
 
 
-def test_audience_export_writes_one_folder_per_area_and_replaces_old_files(spark):
+def test_audience_export_writes_one_folder_per_area_in_a_new_export(spark):
     root = data_dir("sf0.01")
-    out = os.path.join(tempfile.mkdtemp(prefix="georeach-export-"), "emails")
-    # A stale region folder from an earlier export must disappear.
+    base = os.path.join(tempfile.mkdtemp(prefix="georeach-export-"), "emails")
+    # An earlier export (made up for the test) is left in place, not mixed into the new one.
     spark.createDataFrame([("old@example.invalid", "gone")], "email string, area string").write.partitionBy("area").csv(
-        out, header=True
+        os.path.join(base, "20240101000000aaaaaaaa"), header=True
     )
-    report = {r["area"]: (r["emails"], r["distinct_emails"]) for r in locations.audience_export(spark, root, out).collect()}
+    report = {
+        r["area"]: (r["emails"], r["distinct_emails"])
+        for r in locations.audience_export(spark, root, base, run_id="20250101000000bbbbbbbb").collect()
+    }
+    out = os.path.join(base, "20250101000000bbbbbbbb")
+    assert sorted(os.listdir(base)) == ["20240101000000aaaaaaaa", "20250101000000bbbbbbbb"]
     want = {}
     for area, email in duckdb_rows(root, duckdb_sql.MEMBER_EMAILS_BY_AREA_SQL):
         want.setdefault(area, []).append(email)

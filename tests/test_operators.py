@@ -59,3 +59,16 @@ def test_set_unions_and_member_rows(spark):
     assert sorted(r[0] for r in audience.member_ips(x, y).collect()) == ["u2"]
     anchors = spark.createDataFrame([("u2", "9.9.9.9")], "user_id string, anchor_ip string")
     assert studies.join_anchor(x, anchors).count() == 1
+
+
+def test_hot_users_ranked_by_global_sort_match_the_window(spark):
+    # Made-up counts: one user with many addresses and ties, and a few small users.
+    rows = [("hot", f"10.0.{i // 256}.{i % 256}", i % 7) for i in range(3000)]
+    rows += [("hot", None, 3), ("a", "1.1.1.1", 2), ("a", "1.1.1.2", 2), ("a", None, 2), ("b", "2.2.2.2", 1)]
+    counts = spark.createDataFrame(rows, "user_id string, ip string, num_events long").withColumn("ipv4", F.lit(None).cast("long"))
+    counts = counts.repartition(6)
+    want = activity.rank_user_ips(counts, hot_rows=10**9)
+    got = activity.rank_user_ips(counts, hot_rows=100)
+    key = ["user_id", "ip", "num_events", "num_events_rank"]
+    assert sorted(map(tuple, got.select(*key).collect()), key=str) == sorted(map(tuple, want.select(*key).collect()), key=str)
+    assert got.count() == len(rows)
