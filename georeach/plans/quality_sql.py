@@ -166,3 +166,20 @@ tagged AS (
 outcomes AS (SELECT * FROM (VALUES ('no_param'), ('empty'), ('undecodable'), ('matched'), ('unmatched')) v(outcome))
 SELECT o.outcome, count(t.outcome) AS rows FROM outcomes o LEFT JOIN tagged t USING (outcome) GROUP BY o.outcome
 """
+
+IP_BLOCK_COVERAGE_SQL = (
+    _VALID_LOCATION
+    + f""",
+lv AS (SELECT *, CAST(split_part(network, '/', 2) AS INTEGER) AS prefix_length FROM v),
+per_ip AS (
+  SELECT {_ipv4("context_ip")} AS ipv4, count(*) AS n FROM tracks
+  WHERE {_ipv4("context_ip")} IS NOT NULL GROUP BY 1
+),
+hits AS (
+  SELECT DISTINCT p.ipv4, p.n, b.prefix_length
+  FROM per_ip p JOIN lv b ON p.ipv4 BETWEEN b.network_start_integer AND b.network_last_integer
+)
+SELECT b.prefix_length, b.blocks, coalesce(h.addresses, 0) AS addresses, coalesce(h.events, 0) AS events
+FROM (SELECT prefix_length, count(*) AS blocks FROM lv GROUP BY 1) b
+LEFT JOIN (SELECT prefix_length, count(*) AS addresses, sum(n) AS events FROM hits GROUP BY 1) h USING (prefix_length)"""
+)

@@ -23,6 +23,7 @@ CASES = {
     "zip_ip_ranges": (quality.zip_ip_ranges, sql.ZIP_IP_RANGES_SQL),
     "purchase_channel_mix": (quality.purchase_channel_mix, sql.PURCHASE_CHANNEL_MIX_SQL),
     "purchase_url_email_audit": (quality.purchase_url_email_audit, sql.PURCHASE_URL_EMAIL_AUDIT_SQL),
+    "ip_block_coverage": (quality.ip_block_coverage, sql.IP_BLOCK_COVERAGE_SQL),
 }
 
 
