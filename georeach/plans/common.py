@@ -24,12 +24,20 @@ EVENT_SOURCE_REPEATS = 2
 
 
 class Inputs:
-    """Raw and derived relations over one folder of input tables."""
+    """Raw and derived relations over one folder of input tables.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With `published=True` the per-user tables (`user_event_ip_counts`,
+    `user_top_ip`, `user_purchase_ip`) are read from the live catalog tables
+    that `refresh_user_ip_tables` publishes instead of being recomputed from
+    the raw feeds, as a scheduled refresh followed by many questions would
+    run them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, published: bool = False):
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root)
+        self.published = published
 
     @cached_property
     def tracks(self) -> DataFrame:
@@ -50,10 +58,14 @@ class Inputs:
 
     @cached_property
     def user_event_ip_counts(self) -> DataFrame:
+        if self.published:
+            return self.spark.table("user_event_ip_counts").select(*activity.COUNT_COLUMNS)
         return activity.rank_user_ips(self.event_counts).select(*activity.COUNT_COLUMNS)
 
     @cached_property
     def user_top_ip(self) -> DataFrame:
+        if self.published:
+            return self.spark.table("user_top_ip").select(*activity.TOP_COLUMNS)
         return activity.top_ip_per_user(self.event_counts).select(*activity.TOP_COLUMNS)
 
     @cached_property
@@ -65,6 +77,8 @@ class Inputs:
 
     @cached_property
     def user_purchase_ip(self) -> DataFrame:
+        if self.published:
+            return self.spark.table("user_purchase_ip").select(*purchases.USER_PURCHASE_COLUMNS)
         return purchases.user_purchase_ip(
             self.t.web_action, self.t.web_step, [self.t.ios, self.t.android], self.t.billing, self.users
         )

@@ -100,25 +100,31 @@ def refresh_user_ip_tables(spark: SparkSession, root: str, run_id: str | None =
     return out
 
 
-def purchase_agreement(spark: SparkSession, root: str) -> DataFrame:
+def purchase_agreement(spark: SparkSession, root: str, published: bool = False) -> DataFrame:
     """One-row study: busiest IP against latest located purchase, by address and ZIP."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, published)
     return studies.purchase_agreement(inp.user_top_ip, inp.user_purchase_ip, inp.ip_location)
 
 
-def signup_majority(spark: SparkSession, root: str) -> DataFrame:
+def signup_majority(spark: SparkSession, root: str, published: bool = False) -> DataFrame:
     """One-row study: users by share of events at their latest signup IP."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, published)
     return studies.signup_majority(inp.user_event_ip_counts, inp.t.signups)
 
 
-def member_emails(spark: SparkSession, root: str, area: str = DEFAULT_AREA) -> DataFrame:
-    """Emails of current members located in the region by any purchase or busiest address."""
-    inp = Inputs(spark, root)
+def member_emails(spark: SparkSession, root: str, area: str = DEFAULT_AREA, published: bool = False) -> DataFrame:
+    """Emails of current members located in the region by any purchase or busiest address.
+
+    With `published=True` the busiest addresses and purchases come from the
+    live tables of the last `refresh_user_ip_tables` run.
+    """
+    inp = Inputs(spark, root, published)
     return audience.contact_emails(inp.audience(area, "any"), inp.users)
 
 
-def member_emails_purchase_first(spark: SparkSession, root: str, area: str = DEFAULT_AREA) -> DataFrame:
+def member_emails_purchase_first(
+    spark: SparkSession, root: str, area: str = DEFAULT_AREA, published: bool = False
+) -> DataFrame:
     """Emails of members judged by purchases, falling back to the busiest address."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, published)
     return audience.contact_emails(inp.audience(area, "purchase_first"), inp.users)

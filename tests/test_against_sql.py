@@ -52,3 +52,12 @@ def test_job_report_matches_sql(spark, name, folder):
     fn, statement = EXTRA[name]
     root = data_dir(folder)
     assert_same_rows(fn(spark, root), duckdb_rows(root, statement))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_questions_over_published_tables_equal_recomputed(spark, folder):
+    root = data_dir(folder)
+    core.refresh_user_ip_tables(spark, root)
+    for fn in (core.member_emails, core.member_emails_purchase_first, core.purchase_agreement, core.signup_majority):
+        want = [tuple(r) for r in fn(spark, root).collect()]
+        assert_same_rows(fn(spark, root, published=True), want)
