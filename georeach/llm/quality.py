@@ -69,24 +69,24 @@ def voted(docs: DataFrame) -> DataFrame:
 def label_model(counts: dict[str, int]) -> dict[str, float]:
     """The probability that a document is good for each pattern of votes, from the patterns' counts.
 
-    A labeller is described by how often it votes each way on good and on bad
-    documents; not voting says nothing. Each labeller knows one kind of junk, so
-    the start takes any bad vote for a bad document, and the votes of the others
-    then raise or lower that.
+    Good documents are one latent class, and each labeller's kind of junk is
+    another, as most junk is of a kind that the other labellers rightly pass.
+    Each class has its own rate of good and bad votes per labeller; not voting
+    says nothing. The bad votes tell the classes apart at the start.
     """
     patterns = sorted(counts)
     votes = np.array([[int(v) for v in p] for p in patterns])
     n = np.array([counts[p] for p in patterns], float)
     seen = np.eye(3)[votes][:, :, :NONE]  # pattern, labeller, vote
-    good = np.where((votes == BAD).any(axis=1), 0.1, 0.9)
+    bad = (votes == BAD).astype(float)
+    belongs = np.column_stack([bad.sum(axis=1) == 0, bad / np.maximum(1, bad.sum(axis=1, keepdims=True))])
     for _ in range(ROUNDS):
-        log = []
-        for share in (good, 1 - good):
-            rates = np.einsum("p,plv->lv", n * share, seen) + 1
-            rates /= rates.sum(axis=1, keepdims=True)
-            log.append(np.log((n * share).sum() + 1) + np.einsum("plv,lv->p", seen, np.log(rates)))
-        good = 1 / (1 + np.exp(np.clip(log[1] - log[0], -50, 50)))
-    return dict(zip(patterns, good.tolist(), strict=True))
+        rates = np.einsum("pc,plv->clv", n[:, None] * belongs, seen) + 0.1
+        rates /= rates.sum(axis=2, keepdims=True)
+        log = np.log(n @ belongs + 0.1) + np.einsum("plv,clv->pc", seen, np.log(rates))
+        belongs = np.exp(log - log.max(axis=1, keepdims=True))
+        belongs /= belongs.sum(axis=1, keepdims=True)
+    return dict(zip(patterns, belongs[:, 0].tolist(), strict=True))
 
 
 def textures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
