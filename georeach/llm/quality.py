@@ -81,9 +81,9 @@ def label_model(counts: dict[str, int]) -> dict[str, float]:
     bad = (votes == BAD).astype(float)
     belongs = np.column_stack([bad.sum(axis=1) == 0, bad / np.maximum(1, bad.sum(axis=1, keepdims=True))])
     for _ in range(ROUNDS):
-        rates = np.einsum("pc,plv->clv", n[:, None] * belongs, seen) + 0.1
+        rates = np.einsum("pc,plv->clv", n[:, None] * belongs, seen) + 0.02
         rates /= rates.sum(axis=2, keepdims=True)
-        log = np.log(n @ belongs + 0.1) + np.einsum("plv,clv->pc", seen, np.log(rates))
+        log = np.log(n @ belongs + 0.02) + np.einsum("plv,clv->pc", seen, np.log(rates))
         belongs = np.exp(log - log.max(axis=1, keepdims=True))
         belongs /= belongs.sum(axis=1, keepdims=True)
     return dict(zip(patterns, belongs[:, 0].tolist(), strict=True))
