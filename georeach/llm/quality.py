@@ -4,8 +4,8 @@ Several heuristic labellers vote on each document: good, bad, or no vote. No
 labelled data is needed: expectation-maximisation finds how often each
 labeller is right from how they agree (Dawid and Skene, 1979), counted over the
 whole corpus. The posterior labels of a bounded sample then train a linear
-scorer over hashed character n-grams, which judges every document, also those
-that few labellers vote on.
+scorer over hashed character n-grams and the votes themselves, which judges
+every document, also those that few labellers vote on.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from .words import saved, table
 GOOD, BAD, NONE = 1, 0, 2
 TRAIN_DOCS = 8_000  # documents to train the scorer on; a hash of the text picks them
 BUCKETS = 1 << 10
+LABELLERS = 5
 ROUNDS = 50
 KEEP_ABOVE = 0.5
 
@@ -41,7 +42,7 @@ def labeller_votes(text: str) -> list[int]:
     words = text.split()
     n = len(words)
     if n < 8:
-        return [NONE] * 5
+        return [NONE] * LABELLERS
     letters = max(1, sum(map(len, words)))
     capitals = sum(map(str.isupper, words)) / n
     symbols = sum(text.count(c) for c in "#$%&*<>=|\\^~{}[]") / letters
@@ -52,7 +53,7 @@ def labeller_votes(text: str) -> list[int]:
     def vote(value: float, good: float, bad: float) -> int:
         return GOOD if value <= good else BAD if value >= bad else NONE
 
-    return [vote(capitals, 0.1, 0.3), vote(symbols, 0.01, 0.06), vote(repeats, 0.03, 0.15), vote(bare, 0.03, 0.2), vote(shouts, 0.05, 0.25)]
+    return [vote(capitals, 0.1, 0.3), vote(symbols, 0.01, 0.06), vote(repeats, 0.1, 0.3), vote(bare, 0.03, 0.2), vote(shouts, 0.05, 0.25)]
 
 
 def voted(docs: DataFrame) -> DataFrame:
@@ -98,12 +99,17 @@ def textures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (grams * np.uint32(2654435761)) >> np.uint32(22), starts
 
 
+def vote_features(votes: list[int]) -> np.ndarray:
+    """One place for each vote that each labeller can cast."""
+    return np.eye(3)[votes].ravel()
+
+
 def fitted_scorer(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[np.ndarray, float]:
     """Weights and intercept of the linear scorer, from the documents alone."""
     votes = saved(voted(docs), "labeller-votes")
     counts = {r["votes"]: r["count"] for r in votes.groupBy("votes").count().collect()}  # at most 3^5 patterns
     if not counts:
-        return np.zeros(BUCKETS), 1.0
+        return np.zeros(BUCKETS + 3 * LABELLERS), 1.0
     good = label_model(counts)
     share = min(1.0, train_docs / sum(counts.values()))
     text_hash = F.xxhash64("text")
@@ -112,8 +118,10 @@ def fitted_scorer(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[np.nda
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, 1 << 20):
             grams, starts = textures(b.column("text"))
-            rows = [np.bincount(grams[a:z], minlength=BUCKETS) / (z - a) * 100 for a, z in zip(starts, starts[1:])]
-            labels = [good.get("".join(map(str, labeller_votes(t.as_py() or ""))), 0.5) for t in b.column("text")]
+            votes = [labeller_votes(t.as_py() or "") for t in b.column("text")]
+            shares = [np.bincount(grams[a:z], minlength=BUCKETS) / (z - a) * 100 for a, z in zip(starts, starts[1:])]
+            rows = [np.concatenate([x, vote_features(v)]) for x, v in zip(shares, votes)]
+            labels = [good.get("".join(map(str, v)), 0.5) for v in votes]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64())], ["x", "good"])
 
     posterior = sample.mapInArrow(run, "x array<double>, good double")
@@ -121,7 +129,7 @@ def fitted_scorer(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[np.nda
     both = posterior.select(array_to_vector("x").alias("x"), F.inline(F.array(*[F.struct(F.lit(y).alias("label"), w.alias("weight")) for y, w in ((1.0, F.col("good")), (0.0, 1 - F.col("good")))])))
     both = saved(both.where("weight > 0.01"), "weak-labels")
     if both.select("label").distinct().count() < 2:
-        return np.zeros(BUCKETS), 1.0 if both.where("label = 1").count() or both.isEmpty() else -1.0
+        return np.zeros(BUCKETS + 3 * LABELLERS), 1.0 if both.where("label = 1").count() or both.isEmpty() else -1.0
     model = LogisticRegression(featuresCol="x", weightCol="weight", regParam=1e-3, maxIter=60).fit(both)
     return model.coefficients.toArray(), model.intercept
 
@@ -138,7 +146,8 @@ def scored(docs: DataFrame, column: str = "quality_score") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
             grams, starts = textures(b.column("text"))
-            mean = np.add.reduceat(weights[grams], starts[:-1]) / np.diff(starts) * 100
+            votes = np.array([vote_features(labeller_votes(t.as_py() or "")) for t in b.column("text")])
+            mean = np.add.reduceat(weights[grams], starts[:-1]) / np.diff(starts) * 100 + votes @ weights[BUCKETS:]
             score = np.where(np.diff(starts) > 2, 1 / (1 + np.exp(-np.clip(mean + intercept, -50, 50))), 1.0)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(score)], [*names, column])
 

@@ -39,7 +39,8 @@ ALPHABETS = (
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
 )
 
-REJECT = 0.001  # a test rejects randomness below this p-value
+# Normal deviates beyond which a test rejects randomness, at a p-value of 0.001.
+ONE_SIDED, TWO_SIDED = 3.0902, 3.2905
 TEXT_SWITCHES = 0.15  # character-class switches per place in ordinary identifiers and paths
 FALSE_REPORTS = 0.01  # share of false reports to allow
 LENGTH_CLASSES = (32, 64)  # bounds of the three classes of length
@@ -75,54 +76,55 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     return F.when(text.rlike(pattern), located).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
 
 
-def upper_tail(z: Column) -> Column:
+def upper_tail(deviate: Column) -> Column:
     """P(Z > z) of a standard normal (Abramowitz and Stegun 26.2.17, error below 1e-7 for moderate z)."""
-    a = F.abs(z)
-    t = 1 / (1 + 0.2316419 * a)
-    poly = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-    tail = F.exp(-a * a / 2) / math.sqrt(2 * math.pi) * poly
-    return F.when(z >= 0, tail).otherwise(1 - tail)
+
+    def tail(z: Column) -> Column:
+        series = lambda t: t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
+        beyond = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) * let(1 / (1 + 0.2316419 * F.abs(z)), series)
+        return let(beyond, lambda p: F.when(z >= 0, p).otherwise(1 - p))
+
+    return let(deviate, tail)
 
 
 def looks_random(token: Column) -> Column:
     """True if no test of the battery tells the token from random characters of its encoding."""
-    chars = F.split(token, "")
+    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, v: a + v)
+    as_one = lambda condition: F.coalesce(condition.cast("double"), F.lit(0.0))  # null past the last place
 
-    def battery(alphabet: str) -> Column:
-        k = len(alphabet)
-        codes = chars if k > 36 else F.split(F.lower(token), "")
-        return let(F.transform(codes, lambda c: F.instr(F.lit(alphabet), c).cast("double")), lambda x: tests(x, k))
-
-    def tests(x: Column, k: int) -> Column:
-        n = F.size(x).cast("double")
-        total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, v: a + v)
+    def tests(x: Column, m: Column) -> Column:
+        n, k, mean, high = (m[name] for name in ("n", "k", "mean", "high"))
+        above = lambda v: v > k / 2
         # Each character counts its equals, so this sums the squared counts.
         squares = total(F.transform(x, lambda v: F.size(F.filter(x, lambda u: u == v)).cast("double")))
         uniform = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-        high = total(F.transform(x, lambda v: (v > k / 2).cast("double")))
-        runs = 1 + total(F.transform(x, lambda v, i: F.coalesce(((v > k / 2) != (F.get(x, i + 1) > k / 2)).cast("double"), F.lit(0.0))))
-        product = 2 * high * (n - high)
-        spread = F.sqrt(product * (product - n) / (n * n * (n - 1)))
-        run_z = F.when(spread > 0, F.abs(runs - product / n - 1) / spread).otherwise(F.lit(99.0))
-        mean = total(x) / n
+        runs = 1 + total(F.transform(x, lambda v, i: as_one(above(v) != above(F.get(x, i + 1)))))
+        ordered = let(2 * high * (n - high), lambda p: F.abs(runs - p / n - 1) <= TWO_SIDED * F.sqrt(p * (p - n) / (n * n * (n - 1))))
         variance = total(F.transform(x, lambda v: (v - mean) * (v - mean)))
         lag = total(F.transform(x, lambda v, i: F.coalesce((v - mean) * (F.get(x, i + 1) - mean), F.lit(0.0))))
-        serial_z = F.when(variance > 0, F.abs(lag / variance) * F.sqrt(n)).otherwise(F.lit(99.0))
-        return (upper_tail(uniform) >= REJECT) & (2 * upper_tail(run_z) >= REJECT) & (2 * upper_tail(serial_z) >= REJECT)
+        serial = F.abs(lag) * F.sqrt(n) <= TWO_SIDED * variance
+        return F.coalesce((high > 1) & (high < n - 1) & (uniform <= ONE_SIDED) & ordered & serial, F.lit(False))
+
+    def battery(alphabet: Column) -> Column:
+        written = F.when(F.length(alphabet) <= 36, F.lower(token)).otherwise(token)
+        moments = lambda x: F.struct(
+            F.size(x).cast("double").alias("n"),
+            F.length(alphabet).cast("double").alias("k"),
+            (total(x) / F.size(x)).alias("mean"),
+            total(F.transform(x, lambda v: (v > F.length(alphabet) / 2).cast("double"))).alias("high"),
+        )
+        places = F.transform(F.split(written, ""), lambda c: F.instr(alphabet, c).cast("double"))
+        return let(places, lambda x: let(moments(x), lambda m: tests(x, m)))
 
-    which = None
-    for pattern, alphabet in ALPHABETS:
-        which = F.when(token.rlike(pattern), battery(alphabet)) if which is None else which.when(token.rlike(pattern), battery(alphabet))
-    return which
+    return let(F.coalesce(*[F.when(token.rlike(pattern), F.lit(alphabet)) for pattern, alphabet in ALPHABETS]), battery)
 
 
 def text_evidence(token: Column) -> Column:
     """-log10 of the chance that ordinary text switches character classes as often as the token."""
     kinds = F.translate(token, "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_", "0" * 10 + "A" * 26 + "a" * 26 + "____")
-    places = F.length(token) - 1
     # Without the characters that repeat the class of the next, one is left for each run.
     changed = F.length(F.regexp_replace(kinds, r"(.)(?=\1)", "")) - 1
-    z = (changed - TEXT_SWITCHES * places) / F.sqrt(TEXT_SWITCHES * (1 - TEXT_SWITCHES) * places)
+    z = let(F.length(token) - 1, lambda n: (changed - TEXT_SWITCHES * n) / F.sqrt(TEXT_SWITCHES * (1 - TEXT_SWITCHES) * n))
     return F.least(-F.log10(F.greatest(upper_tail(z), F.lit(10.0**-LOWEST))), F.lit(float(LOWEST)))
 
 

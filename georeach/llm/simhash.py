@@ -119,6 +119,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     nameless = docs.where(F.col("doc_id").isNull())
     if nameless.isEmpty():
         return named
-    lone = found.where(F.col("component_id").isNull()).select("fingerprint").distinct()
-    with_print = nameless.withColumn("_print", F.udf(fingerprint, "long")("text")).dropDuplicates(["_print"])
-    return named.unionByName(with_print.join(lone, F.col("_print") == F.col("fingerprint"), "left_semi").drop("_print"))
+    lone = found.where(F.col("component_id").isNull()).select(F.col("fingerprint").alias("_lone")).distinct()
+    with_print = nameless.withColumn("_print", F.udf(fingerprint, "long", useArrow=False)("text")).dropDuplicates(["_print"])
+    return named.unionByName(with_print.join(lone, F.col("_print") == F.col("_lone"), "left_semi").drop("_print"))
