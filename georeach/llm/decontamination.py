@@ -108,7 +108,9 @@ def fingerprints(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """(doc_id, key, n_words, prints) for every document: its winnowed k-grams.
 
     If the benchmark has items too short for a window to be winnowed, the
-    documents give every k-gram of those lengths as well.
+    documents give every k-gram of those lengths as well. Save the result before
+    exploding it: the optimizer would otherwise filter on the fingerprints
+    first, and split the text anew for each of them.
     """
     short = [r[0] for r in windows.where(F.col("length") < WINDOW).select(F.least("length", F.lit(K))).distinct().collect()]
     w = F.col("w")
@@ -189,7 +191,8 @@ def contamination_report(spark: SparkSession, root: str) -> DataFrame:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, all columns unchanged."""
     windows = benchmark_windows(benchmark)
-    found = contamination(docs, fingerprints(docs, windows), windows)
+    prints = saved(fingerprints(docs, windows), "document-fingerprints")
+    found = contamination(docs, prints, windows)
     found = saved(found.select(F.col("doc_id").alias("found_id"), F.col("key").alias("found_key")), "contaminated")
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (text_key(docs["text"]) == found["found_key"])
     return docs.join(broadcast_upto(found, BROADCAST_ROWS), same, "left_anti")
