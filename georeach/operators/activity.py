@@ -61,51 +61,28 @@ def rank_order(count_col: str = "num_events", ip_col: str = "ip") -> list:
     return [F.col(count_col).desc(), F.col(ip_col).asc_nulls_last()]
 
 
-# Users with more (user, address) rows than this are ranked by a global sort
-# instead of a per-user window, so no single task holds all of their rows.
-HOT_USER_ROWS = 1_000_000
+# Leading characters of an address that part one user's equally busy addresses into groups.
+GROUP_PREFIX = 5
 
 
-def rank_user_ips(counts: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+def rank_user_ips(counts: DataFrame) -> DataFrame:
     """Number each user's addresses 1, 2, ... by falling event count as `num_events_rank`.
 
-    (user_id, ip) must be unique. Most users are ranked with a window over
-    their hash partition. A user with more than `hot_rows` addresses would
-    put all of them in one task, so such users are ranked by
-    `rank_by_global_sort`, which spreads one user over many tasks. The row
-    count per user is a partial aggregate, and splitting on it reuses the
-    window's partitioning by user_id.
+    (user_id, ip) must be unique. Rows are numbered within small groups (one
+    user, one event count, one address prefix), and the user's rows in earlier
+    groups are added. A user with millions of addresses so spreads over many
+    tasks, and only the group sizes of a user meet in one.
     """
-    sizes = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows).select("user_id")
-    w = Window.partitionBy("user_id").orderBy(*rank_order())
-    normal = counts.join(hot, "user_id", "left_anti").withColumn("num_events_rank", F.row_number().over(w))
-    heavy = rank_by_global_sort(counts.join(hot, "user_id", "left_semi"))
-    return normal.unionByName(heavy.select(*normal.columns))
-
-
-def rank_by_global_sort(counts: DataFrame) -> DataFrame:
-    """Per-user row numbers from one range-partitioned sort, for users too big for one task.
-
-    Rows are sorted by (user_id, -num_events, ip) across range partitions, so
-    a single user's rows spread over consecutive partitions. Within a
-    partition, `monotonically_increasing_id` follows the sorted order, giving
-    each row its position among the user's rows in that partition; the
-    user's rows in earlier partitions are added from a small table of
-    (partition, user) counts, one row per partition a user spans. The sort
-    key is unique, so a recomputed partition gets the same ids.
-    """
-    ordered = counts.orderBy(F.col("user_id"), *rank_order()).withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    spans = ordered.groupBy("_part", "user_id").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(
-        Window.partitionBy("user_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    grouped = counts.withColumns(
+        {"_null": F.col("ip").isNull(), "_prefix": F.coalesce(F.substring("ip", 1, GROUP_PREFIX), F.lit(""))}
     )
-    offsets = spans.withColumn("_before", F.coalesce(before, F.lit(0)))
-    ranked = ordered.join(offsets, ["_part", "user_id"])
-    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
-    return ranked.withColumn("num_events_rank", rank).drop("_part", "_pos", "_first", "_n", "_before")
+    group = ["user_id", "num_events", "_null", "_prefix"]
+    in_order = Window.partitionBy("user_id").orderBy(F.col("num_events").desc(), "_null", "_prefix")
+    earlier = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = grouped.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_before", F.coalesce(earlier, F.lit(0)))
+    position = F.row_number().over(Window.partitionBy(*group).orderBy("ip"))
+    ranked = grouped.withColumn("_position", position).join(offsets.drop("_rows"), group)
+    return ranked.select(*counts.columns, (F.col("_position") + F.col("_before")).cast("int").alias("num_events_rank"))
 
 
 def top_ip_per_user(counts: DataFrame) -> DataFrame:

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
-# A safeguard, not a limit on the result: the rounds needed grow with
-# log^2 of the node count, far below this for any real graph.
-MAX_ROUNDS = 200
-
 
 def group_star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges joining every node of a group to the group's smallest node.
@@ -57,7 +53,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).distinct()
 
 
+def _signature(e: DataFrame) -> tuple:
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
+
+
 def _same(a: DataFrame, b: DataFrame) -> bool:
+    """Edges are compared in full only when their count and hash agree."""
+    if _signature(a) != _signature(b):
+        return False
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
 
@@ -66,12 +69,11 @@ def star_edges(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = oriented(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         if _same(nxt, e):
             return nxt.select(F.col("src").alias("node"), F.col("dst").alias("root"))
         e = nxt
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_id") -> DataFrame:

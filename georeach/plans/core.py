@@ -45,13 +45,10 @@ def ip_location(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     path = out_dir or work_dir(spark, "ip_location")
     build(raw).write.mode("errorifexists").parquet(path)
     table = spark.read.schema(files.ip_location_schema()).parquet(path)
-    report = files.load_report(raw).agg(
-        F.sum("rows_loaded").alias("loaded"), F.sum(F.when(F.col("status") == "LOADED", 1).otherwise(0)).alias("ok_files")
-    )
+    parsed = files.load_report(raw).agg(F.sum("rows_parsed")).first()[0] or 0
     stored = files.row_count(table).first()["rows"]
-    summary = report.first()
-    if summary["ok_files"] and summary["loaded"] != stored:
-        raise RuntimeError(f"range table holds {stored} rows but the load report says {summary['loaded']}")
+    if parsed != stored:  # rows with an invalid network are kept too
+        raise RuntimeError(f"range table holds {stored} rows but the files have {parsed}")
     return table
 
 

@@ -38,6 +38,7 @@ def _day_key(day: dt.date | None) -> str:
 
 
 def _rows_of(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    keys = [k.partition(":")[0] for k in keys]
     dated = [dt.date.fromisoformat(k) for k in keys if k != UNDATED]
     cond = F.col(DAY).isin([F.lit(d) for d in dated]) if dated else F.lit(False)
     if UNDATED in keys:
@@ -60,6 +61,13 @@ def _day_keys(staged: DataFrame) -> list[str]:
     return [_day_key(d) for d in dated] + ([UNDATED] if None in days else [])
 
 
+def _content_keys(staged: DataFrame) -> list[str]:
+    """Day keys that also name the day's content, so a day that gains a late row is merged again."""
+    columns = [c for c in staged.columns if c != DAY]
+    days = staged.groupBy(DAY).agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).bitwiseAND(F.lit(0xFFFFFFFF)))).collect()
+    return [f"{_day_key(day)}:{rows}-{content}" for day, rows, content in sorted(days, key=lambda r: (r[0] is None, r[0] or dt.date.min))]
+
+
 def _groups(keys: list[str], size: int) -> list[list[str]]:
     return [keys[i : i + size] for i in range(0, len(keys), size)]
 
@@ -121,6 +129,6 @@ def purchase_ip_upsert(
     inp = Inputs(spark, root)
     candidates = purchases.purchase_candidates(inp.t.web_action, inp.t.web_step, [inp.t.ios, inp.t.android])
     staged = _stage_by_day(spark, candidates, "timestamp", os.path.join(work, "_purchases_by_day"))
-    for group in _groups(_day_keys(staged), days_per_merge):
+    for group in _groups(_content_keys(staged), days_per_merge):
         merge_purchase_days(spark, root, store_path, staged, group)
     return jobs.live_purchases(spark, store_path)

@@ -3,8 +3,12 @@ NULL addresses and ZIPs, shared emails, quoted and encoded URL emails."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from georeach.plans import incremental
 from georeach.operators import activity, audience, identity, purchases, sets, studies
 
 
@@ -61,14 +65,35 @@ def test_set_unions_and_member_rows(spark):
     assert studies.join_anchor(x, anchors).count() == 1
 
 
-def test_hot_users_ranked_by_global_sort_match_the_window(spark):
-    # Made-up counts: one user with many addresses and ties, and a few small users.
-    rows = [("hot", f"10.0.{i // 256}.{i % 256}", i % 7) for i in range(3000)]
-    rows += [("hot", None, 3), ("a", "1.1.1.1", 2), ("a", "1.1.1.2", 2), ("a", None, 2), ("b", "2.2.2.2", 1)]
-    counts = spark.createDataFrame(rows, "user_id string, ip string, num_events long").withColumn("ipv4", F.lit(None).cast("long"))
-    counts = counts.repartition(6)
-    want = activity.rank_user_ips(counts, hot_rows=10**9)
-    got = activity.rank_user_ips(counts, hot_rows=100)
-    key = ["user_id", "ip", "num_events", "num_events_rank"]
-    assert sorted(map(tuple, got.select(*key).collect()), key=str) == sorted(map(tuple, want.select(*key).collect()), key=str)
-    assert got.count() == len(rows)
+def test_ranks_of_a_user_with_many_addresses_match_a_plain_window(spark):
+    # Made-up counts: one user with 300,000 addresses and many ties, and a few small users.
+    hot = spark.range(300_000).select(
+        F.lit("hot").alias("user_id"),
+        F.concat_ws(".", F.lit("10"), F.shiftright("id", 16), F.shiftright("id", 8) % 256, F.col("id") % 256).alias("ip"),
+        (F.col("id") % 7).alias("num_events"),
+    )
+    few = [("hot", None, 3), ("a", "1.1.1.1", 2), ("a", "1.1.1.2", 2), ("a", None, 2), ("b", "2.2.2.2", 1)]
+    counts = activity.with_ipv4(hot.unionByName(spark.createDataFrame(few, "user_id string, ip string, num_events long"))).repartition(6)
+    plain = F.row_number().over(Window.partitionBy("user_id").orderBy(*activity.rank_order()))
+    want = counts.withColumn("num_events_rank", plain)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (8, 32):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got = activity.rank_user_ips(counts)
+            assert got.columns == want.columns
+            assert got.count() == 300_005
+            assert got.exceptAll(want).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_day_with_a_late_purchase_gets_a_new_batch_key(spark):
+    # Made-up purchases.
+    day = dt.date(2024, 3, 1)
+    known = spark.createDataFrame([("u1", day), ("u2", None)], "user_id string, _day date")
+    late = known.unionByName(spark.createDataFrame([("u3", day)], known.schema))
+    before, after = incremental._content_keys(known), incremental._content_keys(late)
+    assert before == incremental._content_keys(known)
+    assert before[0] != after[0] and before[1] == after[1]
+    assert sorted(r.user_id for r in incremental._rows_of(late, after[:1]).collect()) == ["u1", "u3"]
