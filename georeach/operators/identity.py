@@ -48,19 +48,6 @@ def resolve_user_ids(events: DataFrame, identities: DataFrame, email_col: str, i
     return resolved.unionByName(without_email)
 
 
-def identification_method(events: DataFrame, identities: DataFrame, email_col: str, id_col: str = "user_id") -> DataFrame:
-    """Resolve as `resolve_user_ids` and tag each row with how it was identified:
-    'own_id', 'email' (own id missing, email matched) or 'unresolved'."""
-    ids = identities.select(F.col("email").alias(_KEY), F.col("user_id").alias(_MATCH)).where(F.col(_KEY).isNotNull())
-    with_email = events.where(F.col(email_col).isNotNull())
-    without_email = events.where(F.col(email_col).isNull()).withColumn(_MATCH, F.lit(None).cast("string"))
-    joined = with_email.join(ids, with_email[email_col] == ids[_KEY], "left").drop(_KEY).unionByName(without_email)
-    method = (
-        F.when(F.col(id_col).isNotNull(), "own_id").when(F.col(_MATCH).isNotNull(), "email").otherwise("unresolved")
-    )
-    return joined.withColumn("method", method).withColumn(id_col, F.coalesce(F.col(id_col), F.col(_MATCH))).drop(_MATCH)
-
-
 def drop_unidentified(df: DataFrame, column: str = "user_id") -> DataFrame:
     """Rows whose id (or email) column is not NULL."""
     return df.where(F.col(column).isNotNull())

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 DEFAULT_SHIFT = 12
 START = "network_start_integer"
 LAST = "network_last_integer"
+SPREAD = 8
 _BUCKET = "_ip_bucket"
+_PART = "_ip_part"
 
 
 def bucket_blocks(blocks: DataFrame, shift: int = DEFAULT_SHIFT, start: str = START, last: str = LAST) -> DataFrame:
@@ -45,6 +47,7 @@ def geolocate(
     shift: int = DEFAULT_SHIFT,
     start: str = START,
     last: str = LAST,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Pair each row of `df` with every block whose range contains `df[ip_col]`.
 
@@ -52,6 +55,10 @@ def geolocate(
     keeps them once with NULL block columns. `block_cols` picks the block
     columns to carry (the bounds are always kept); they must not clash with
     columns of `df`.
+
+    Where `df` has a row per event, one gateway address can hold a large share
+    of them. `spread_by` names a column whose hash deals the events of a bucket
+    to `SPREAD` join keys; the blocks are repeated for each.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -59,11 +66,17 @@ def geolocate(
     b = bucket_blocks(blocks.select(*keep), shift, start, last)
     left = df.where(F.col(ip_col).isNotNull()).withColumn(_BUCKET, F.shiftright(F.col(ip_col), shift))
     cond = (left[_BUCKET] == b[_BUCKET]) & left[ip_col].between(b[start], b[last])
-    joined = left.join(b, cond, how).drop(left[_BUCKET]).drop(b[_BUCKET])
+    if spread_by:
+        left = left.withColumn(_PART, F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int"))
+        b = b.withColumn(_PART, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        cond &= left[_PART] == b[_PART]
+    joined = left.join(b, cond, how)
+    for key in [_BUCKET, _PART] if spread_by else [_BUCKET]:
+        joined = joined.drop(left[key]).drop(b[key])
     if how == "left":
         # Rows without an address skip the join: NULL keys of a shuffled outer
         # join would all land in one partition.
-        fields = {f.name: f.dataType for f in b.schema.fields if f.name != _BUCKET}
+        fields = {f.name: f.dataType for f in b.schema.fields if f.name not in (_BUCKET, _PART)}
         missing = df.where(F.col(ip_col).isNull()).select(
             *df.columns, *[F.lit(None).cast(t).alias(n) for n, t in fields.items()]
         )

@@ -60,8 +60,3 @@ def metro_zipcodes_by_area(zips: DataFrame, cities: DataFrame) -> DataFrame:
 def areas(cities: DataFrame) -> DataFrame:
     """Distinct region names of the city list."""
     return cities.select("area").distinct()
-
-
-def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """The first `n` rows in an explicit order."""
-    return df.orderBy(*order_by).limit(n)

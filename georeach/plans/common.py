@@ -83,6 +83,17 @@ class Inputs:
             self.t.web_action, self.t.web_step, [self.t.ios, self.t.android], self.t.billing, self.users
         )
 
+    @cached_property
+    def account_purchases(self) -> DataFrame:
+        """Distinct purchases whose users are found by account email, without billing data.
+
+        Models that learn from billing addresses take their features from here.
+        """
+        accounts = self.users.select("email", F.col("user_id").alias("metadata_id"))
+        return purchases.user_purchase_ip(
+            self.t.web_action, self.t.web_step, [self.t.ios, self.t.android], accounts, self.users
+        )
+
     @cached_property
     def members(self) -> DataFrame:
         return audience.active_members(self.t.subscriptions, DEFAULT_AS_OF)
@@ -122,7 +133,3 @@ class Inputs:
         return audience.member_audience(
             self.members, self.user_purchase_ip, self.user_top_ip, self.region_blocks_by_area, strategy, "area"
         )
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import audience, regions, studies
 from ..session import work_dir
 from ..sources import files
-from ..sources.publish import new_run_id, publish_tables, stage_table
+from ..sources.publish import new_run_id, publish_table, publish_tables, stage_table
 from .common import DEFAULT_AREA, Inputs
 
 
@@ -58,19 +58,26 @@ def ip_location_load_report(spark: SparkSession, root: str) -> DataFrame:
     return files.load_report(raw)
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Stage `df` completely, make it live as `name` (the table before it stays as `<name>_old`), and return it."""
+    spark = df.sparkSession
+    publish_table(spark, name, stage_table(df, name, new_run_id()))
+    return spark.table(name)
+
+
 def user_event_ip_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Events per resolved user and IP, ranked per user (counts doubled)."""
-    return Inputs(spark, root).user_event_ip_counts
+    """Publish the events per resolved user and IP, ranked per user (counts doubled)."""
+    return _published(Inputs(spark, root).user_event_ip_counts, "user_event_ip_counts")
 
 
 def user_top_ip(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's busiest IP."""
-    return Inputs(spark, root).user_top_ip
+    """Publish each user's busiest IP."""
+    return _published(Inputs(spark, root).user_top_ip, "user_top_ip")
 
 
 def user_purchase_ip(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct successful purchases of identified users with address and account email."""
-    return Inputs(spark, root).user_purchase_ip
+    """Publish the distinct successful purchases of identified users with address and account email."""
+    return _published(Inputs(spark, root).user_purchase_ip, "user_purchase_ip")
 
 
 def refresh_user_ip_tables(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -106,7 +113,8 @@ def purchase_agreement(spark: SparkSession, root: str, published: bool = False)
 def signup_majority(spark: SparkSession, root: str, published: bool = False) -> DataFrame:
     """One-row study: users by share of events at their latest signup IP."""
     inp = Inputs(spark, root, published)
-    return studies.signup_majority(inp.user_event_ip_counts, inp.t.signups)
+    counts = inp.user_event_ip_counts if published else inp.event_counts  # the study needs no ranks
+    return studies.signup_majority(counts, inp.t.signups)
 
 
 def member_emails(spark: SparkSession, root: str, area: str = DEFAULT_AREA, published: bool = False) -> DataFrame:

@@ -27,7 +27,7 @@ def geolocate_events(spark: SparkSession, root: str) -> DataFrame:
     events = inp.t.read("tracks", ["message_id", "user_id", "context_ip"]).select(
         "message_id", "user_id", F.col("context_ip").alias("ip"), ipv4_to_long("context_ip").alias("ipv4")
     )
-    located = geolocate(events, inp.ip_location, block_cols=["network", "postal_code", "geoname_id"])
+    located = geolocate(events, inp.ip_location, block_cols=["network", "postal_code", "geoname_id"], spread_by="message_id")
     return located.select("message_id", "user_id", "ip", "ipv4", "network", "postal_code", "geoname_id")
 
 

@@ -51,7 +51,7 @@ def zip_evidence(inp: Inputs) -> DataFrame:
     zoned = inp.ip_location.where(F.col("postal_code").isNotNull())
     per_source = {
         "event": inp.resolved_pairs.select("user_id", "ipv4", F.col("pairs").alias("n")),
-        "purchase": inp.user_purchase_ip.groupBy("user_id", "ipv4").agg(F.count(F.lit(1)).alias("n")),
+        "purchase": inp.account_purchases.groupBy("user_id", "ipv4").agg(F.count(F.lit(1)).alias("n")),
         "signup": inp.t.signups.groupBy("user_id", "ipv4").agg(F.count(F.lit(1)).alias("n")),
     }
     parts = []

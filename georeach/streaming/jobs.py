@@ -136,7 +136,7 @@ def located_events(events: DataFrame, ip_location: DataFrame) -> DataFrame:
     rows = events.select(
         "message_id", "user_id", F.col("context_ip").alias("ip"), ipv4_to_long("context_ip").alias("ipv4")
     )
-    located = geolocate(rows, ip_location, block_cols=["network", "postal_code", "geoname_id"])
+    located = geolocate(rows, ip_location, block_cols=["network", "postal_code", "geoname_id"], spread_by="message_id")
     return located.select("message_id", "user_id", "ip", "ipv4", "network", "postal_code", "geoname_id")
 
 
@@ -221,10 +221,9 @@ def watermarked_zip_counts(
     newest days appear after later data arrives.
     """
     rows = events.select(event_instant().alias("event_time"), ipv4_to_long("context_ip").alias("ipv4"))
-    located = geolocate(rows, zip_ranges, block_cols=["postal_code"])
+    located = geolocate(rows.withWatermark("event_time", lateness), zip_ranges, block_cols=["postal_code"], spread_by="event_time")
     counts = (
-        located.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("w"), "postal_code")
+        located.groupBy(F.window("event_time", "1 day").alias("w"), "postal_code")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(
             F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("day"),

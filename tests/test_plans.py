@@ -10,14 +10,15 @@ import re
 import pytest
 
 from georeach.plans import core, locations
+from georeach.plans.common import Inputs
 
 from conftest import data_dir
 
 BAD = re.compile(r"BroadcastNestedLoopJoin|CartesianProduct|BatchEvalPython|ArrowEvalPython")
 JOBS = {
-    "user_event_ip_counts": core.user_event_ip_counts,
-    "user_top_ip": core.user_top_ip,
-    "user_purchase_ip": core.user_purchase_ip,
+    "user_event_ip_counts": lambda spark, root: Inputs(spark, root).user_event_ip_counts,
+    "user_top_ip": lambda spark, root: Inputs(spark, root).user_top_ip,
+    "user_purchase_ip": lambda spark, root: Inputs(spark, root).user_purchase_ip,
     "purchase_agreement": core.purchase_agreement,
     "signup_majority": core.signup_majority,
     "member_emails": core.member_emails,
@@ -41,7 +42,7 @@ def test_plan_has_no_nested_loop_cartesian_or_python(spark, name):
 
 
 def test_event_scan_reads_only_the_columns_used(spark):
-    plan = _plan(core.user_top_ip(spark, data_dir("sf0.01")))
+    plan = _plan(Inputs(spark, data_dir("sf0.01")).user_top_ip)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     tracks = [s for s in schemas if "context_ip" in s]
     assert tracks and all(set(c.split(":")[0] for c in s.split(",")) <= {"user_id", "context_ip", "context_traits_email"} for s in tracks)
