@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from georeach.plans import core, incremental, streams, streams_sql as sql
 from georeach.sources import store
+from georeach.streaming import jobs
 
 from conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -176,3 +177,15 @@ def test_store_skips_merged_batches_and_ignores_uncommitted_generations(spark, t
     assert store.live_generation(spark, path) == 1
     assert store.read_live(spark, path, empty).collect()[0]["n"] == 2
     assert store.merged_batches(spark, path) == {"day-1", "day-2"}
+
+
+def test_watermarked_counts_hold_every_event_in_time(spark, tmp_path):
+    feed, out, log = (str(tmp_path / name) for name in ("feed", "out", "log"))
+    ranges = spark.createDataFrame([("07030", 16777216, 16777471)], "postal_code string, network_start_integer long, network_last_integer long")
+    # Made-up events: 40 of one gateway on the first day, some hours apart, then later days that move the watermark on.
+    first = [("1.0.0.7", dt.datetime(2024, 1, 1, i % 24, i)) for i in range(40)]
+    for batch in (first, [("1.0.0.7", dt.datetime(2024, 1, 10))], [("1.0.0.7", dt.datetime(2024, 1, 11))]):
+        spark.createDataFrame(batch, "context_ip string, timestamp timestamp_ntz").coalesce(1).write.mode("append").parquet(feed)
+        events = spark.readStream.schema("context_ip string, timestamp timestamp_ntz").parquet(feed)
+        jobs.watermarked_zip_counts(events, ranges, out, log).awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(dt.date(2024, 1, 1), "07030", 40)]
