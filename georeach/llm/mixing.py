@@ -3,12 +3,17 @@
 Documents fall into cells of equal source, language and topic. The cells'
 token weights are scaled to the target total of each source, then of each
 language, then of each topic, and again, until they settle (Deming and
-Stephan, 1940). No cell can weigh more than the tokens it has. A document is
-then kept with its cell's calibrated probability: weight over tokens.
+Stephan, 1940). No cell can weigh more than the tokens it has: full cells stay
+at their tokens, and the other cells of the group make up for them. Likewise a
+group that has fewer tokens than its target is kept whole, and the other groups
+share what it lacks. A document is then kept with its cell's calibrated
+probability: weight over tokens.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +24,9 @@ from .words import broadcast_upto, saved, table
 EXPONENTS = {"source": 0.7, "lang": 0.7, "topic": 0.9}
 KEEP = 0.75  # expected share of all tokens to keep
 SETTLED = 0.005  # stop when the totals miss their targets by less than this share of the tokens
-ROUNDS = 20  # rounds to spend on targets that the corpus has too few tokens to meet
+ROUNDS = 100  # rounds to spend on targets that no sample of the corpus can meet together
+STEPS = 32  # histogram steps per doubling of a source's size or factor
+LARGEST = 1e60  # bound of the factors, which grow without end if targets exclude each other
 BROADCAST_CELLS = 200_000
 
 # A document's topic is the first whose pattern occurs in it; else "general".
@@ -44,12 +51,28 @@ def shares(groups: dict[str, float], power: float) -> dict[str, float]:
     return {g: n / sum(raised.values()) for g, n in raised.items()}
 
 
+def level(parts: Iterable[tuple[float, float]], goal: float) -> float:
+    """The least factor f for which the sum of min(have, f * ask) over (have, ask) reaches `goal`.
+
+    The sum is the least, over all counts of parts that are used up, of a line in f.
+    """
+    by_ask = sorted((p for p in parts if p[0] > 0), key=lambda p: p[1] / p[0])
+    used_up, asked, factor = sum(have for have, _ in by_ask), 0.0, 0.0
+    for have, ask in by_ask:
+        used_up -= have
+        asked += ask
+        if asked > 0:
+            factor = max(factor, (goal - used_up) / asked)
+    return factor
+
+
 def rake(cells: DataFrame, exponents: dict[str, float], keep: float) -> DataFrame:
     """`cells` (source, lang, topic, tokens) with each cell's calibrated `probability`.
 
     There may be very many sources, so their factors are found in Spark: each
     round is one aggregate over the cells. Languages and topics are few; their
-    factors, and the table of tokens by both, are all that the driver holds.
+    factors, and histograms of the sources' factors by both, are all that the
+    driver holds.
     """
     by_pair = {(r["lang"], r["topic"]): r["n"] for r in cells.groupBy("lang", "topic").agg(F.sum("tokens").alias("n")).collect()}
     total = sum(by_pair.values())
@@ -61,31 +84,52 @@ def rake(cells: DataFrame, exponents: dict[str, float], keep: float) -> DataFram
         groups: dict[str, float] = {}
         for pair, n in by_pair.items():
             groups[pair[i]] = groups.get(pair[i], 0) + n
-        targets.append({g: share * total * keep for g, share in shares(groups, exponents[dim]).items()})
-    sources = cells.groupBy("source").agg(F.pow(F.sum("tokens"), F.lit(exponents["source"])).alias("raised"))
-    scale = total * keep / sources.agg(F.sum("raised")).first()[0]
+        wanted = shares(groups, exponents[dim])
+        more = level([(n, wanted[g]) for g, n in groups.items()], total * keep)
+        targets.append({g: min(n, more * wanted[g]) for g, n in groups.items()})
+
+    step = lambda c: F.floor(F.log2(c) * STEPS).alias("step")
+    raised = lambda n: F.pow(n, F.lit(exponents["source"]))
+    sources = cells.groupBy("source").agg(F.sum("tokens").alias("n"))
+    sizes = sources.groupBy(step(F.col("n"))).agg(F.sum("n").alias("n"), F.sum(raised(F.col("n"))).alias("raised")).collect()
+    more = level([(r["n"], r["raised"]) for r in sizes], total * keep)
     per_source = Window.partitionBy("source")
-    source_target = F.pow(F.sum("tokens").over(per_source), F.lit(exponents["source"])) * scale
+    in_source = F.sum("tokens").over(per_source)
+    source_target = F.least(in_source, raised(in_source) * more)
+
+    # The same as `level`, for all sources at once.
+    upto = per_source.orderBy("factor", "lang", "topic").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    used_up = in_source - F.sum("tokens").over(upto)
+    source_factor = (source_target - used_up) / F.sum(F.col("tokens") * F.col("factor")).over(upto)
 
     factors: list[dict[str, float]] = [dict.fromkeys(t, 1.0) for t in targets]
     for _ in range(ROUNDS):
         looked_up = [F.create_map(*[F.lit(x) for kv in f.items() for x in kv])[F.col(dim)] for dim, f in zip(dims, factors, strict=True)]
-        raw = F.col("tokens") * looked_up[0] * looked_up[1]
-        weight = F.least(raw * source_target / F.sum(raw).over(per_source), F.col("tokens"))
-        weighted = cells.withColumn("weight", weight)
-        now = {(r["lang"], r["topic"]): r["w"] for r in weighted.groupBy("lang", "topic").agg(F.sum("weight").alias("w")).collect()}
+        scaled = (
+            cells.withColumn("factor", looked_up[0] * looked_up[1])
+            .withColumn("reached", source_factor)
+            .withColumn("by_source", F.greatest(F.max("reached").over(per_source), F.lit(0.0)))
+            .withColumn("probability", F.least(F.col("by_source") * F.col("factor"), F.lit(1.0)))
+        )
+        now = scaled.groupBy("lang", "topic", step(F.col("by_source"))).agg(
+            F.sum("tokens").alias("n"), F.sum(F.col("tokens") * F.col("by_source")).alias("asked"), F.sum(F.col("tokens") * F.col("probability")).alias("kept")
+        )
+        now = now.collect()
+        # The sources have just been brought to their targets; the others must fit as well.
         gap = 0.0
-        for i, target in enumerate(targets):
-            have = dict.fromkeys(target, 0.0)
-            for pair, w in now.items():
-                have[pair[i]] += w
-            ratio = {g: target[g] / have[g] if have[g] else 1.0 for g in target}
-            gap += sum(abs(target[g] - have[g]) for g in target)
-            factors[i] = {g: f * ratio[g] for g, f in factors[i].items()}
-            now = {pair: w * ratio[pair[i]] for pair, w in now.items()}
+        for dim, target in zip(dims, targets, strict=True):
+            kept = dict.fromkeys(target, 0.0)
+            for r in now:
+                kept[r[dim]] += r["kept"]
+            gap += sum(abs(target[g] - kept[g]) for g in target)
         if gap <= SETTLED * total:
             break
-    return weighted.withColumn("probability", F.col("weight") / F.col("tokens")).drop("weight")
+        for i, dim in enumerate(dims):
+            parts: dict[str, list[tuple[float, float]]] = {g: [] for g in targets[i]}
+            for r in now:
+                parts[r[dim]].append((r["n"], r["asked"] * factors[1 - i][r[dims[1 - i]]]))
+            factors[i] = {g: min(max(level(p, targets[i][g]), 1 / LARGEST), LARGEST) for g, p in parts.items()}
+    return scaled.select(*cells.columns, "probability")
 
 
 def mixed(docs: DataFrame, exponents: dict[str, float] = EXPONENTS, keep: float = KEEP, seed: int = 0) -> DataFrame:

@@ -149,3 +149,20 @@ def test_mixing_meets_the_marginals(spark):
         assert abs(kept[g] - raised[g] / sum(raised.values()) * sum(total.values()) * 0.4) < 0.12 * sum(total.values()) * 0.4
     assert sample.where("mix_probability > 1").count() == 0
     assert mixing.mixed(docs.where("doc_id < 0")).count() == 0
+
+
+def test_mixing_gives_what_small_groups_lack_to_the_others(spark):
+    rows = [(s, lang, topic, 1 + n * m * k) for s, n in (("a", 90), ("b", 40), ("c", 9)) for lang, m in (("en", 50), ("de", 9), ("es", 2)) for topic, k in (("general", 30), ("legal", 1))]
+    cells = spark.createDataFrame([r for r in rows if r[:2] != ("c", "de")], "source string, lang string, topic string, tokens long")
+    exponents = {"source": 0.7, "lang": 0.7, "topic": 0.9}
+    got = mixing.rake(cells, exponents, 0.75).toPandas()
+    total, got["kept"] = got.tokens.sum(), got.tokens * got.probability
+    assert got.probability.max() <= 1
+    assert abs(got.kept.sum() - 0.75 * total) < 0.005 * total
+    lacking = 0
+    for dim, power in exponents.items():
+        have, kept = got.groupby(dim).tokens.sum(), got.groupby(dim).kept.sum()
+        target = have**power / (have**power).sum() * 0.75 * total
+        lacking += (target > have).sum()
+        assert (kept >= np.minimum(target, have) - 0.005 * total).all()
+    assert lacking >= 3
