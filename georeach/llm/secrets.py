@@ -3,12 +3,14 @@
 Credentials with a known shape (a value assigned to a password-like name, an
 access key id, a long hex string) are matched by pattern. Other secrets look
 like random strings. For every long unbroken token the scan infers the
-encoding (hex, base32, alphanumeric or base64) and tests its characters
+encoding (hex, letters, base32, alphanumeric or base64) and tests its characters
 against random ones of that alphabet: chi-squared for uniform use of the
 alphabet, Wald-Wolfowitz runs about the alphabet's middle, and lag-one serial
 correlation. A token is reported if no test rejects randomness and if ordinary
-text is unlikely to give such a token. The second question is a p-value for
-how often the token switches between digits, capitals and small letters;
+text is unlikely to give such a token. The second question is a likelihood
+ratio: random characters of the encoding against ordinary text, by its letter
+pairs and its switches between digits, capitals and small letters. Text reaches
+a ratio of x with a chance of 1/x at most, which is a p-value;
 Benjamini-Hochberg control over the whole corpus, apart for each class of
 length, bounds the share of false reports. Long tokens carry more evidence, and
 no class pays for the chance hits of another.
@@ -21,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import let, table
+from .words import LOWER, UPPER, let, table
 
 # Known shapes: name, pattern, group whose length counts, least length.
 SHAPES = (
@@ -34,14 +36,48 @@ SHAPES = (
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 ALPHABETS = (
     (r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
-    (r"^[A-Z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
-    (r"^[A-Za-z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
-    (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
+    (r"^([a-z]+|[A-Z]+)$", LOWER),
+    (r"^([a-z2-7]+|[A-Z2-7]+)$", LOWER + "234567"),
+    (r"^([a-z0-9]+|[A-Z0-9]+)$", "0123456789" + LOWER),
+    (r"^[A-Za-z]+$", UPPER + LOWER),
+    (r"^[A-Za-z0-9]+$", "0123456789" + UPPER + LOWER),
+    (r"", UPPER + LOWER + "0123456789+/-_"),
 )
 
 # Normal deviates beyond which a test rejects randomness, at a p-value of 0.001.
 ONE_SIDED, TWO_SIDED = 3.0902, 3.2905
 TEXT_SWITCHES = 0.15  # character-class switches per place in ordinary identifiers and paths
+# How rarely each letter (column) follows another (row) in English, German, French and Spanish
+# words and in identifiers: -10 log10 of its share, rounded down, with "a" for 0. A tenth of
+# each share is spread evenly, for other languages.
+LETTER_PAIRS = (
+    "nrmmowsukuwopipttkkljvvwwx"
+    "nsruevwwrtxhvvgvxssvqxxwrx"
+    "pwuupvwdixqrvwiwxsvptwxxvx"
+    "msssituqjxwqvreuxponqwswwx"
+    "lspomvttlvvnrhpsthkoptvuxp"
+    "kpqrjlqpkwsnvsjsxlojosuwus"
+    "fqsvevsooxtpuqqsxpnortuxwt"
+    "ioqwfxronxrpvpmrvqmlrrsxxr"
+    "otlshvsvsvxppgjssqqjvsxvxu"
+    "awvwpxwvuwtvwwsuwwuwrwxwvw"
+    "qurtbttuouwovsutwtoruvsxuw"
+    "jussewvxjvxhtwovvttrswxylx"
+    "msvudvwwgxxtsvooxvrtswxxsx"
+    "lpoljvkqnvtprqmrspnhrrtxxu"
+    "pspqqnswmtvrpfrstkjqivuwxx"
+    "fvtulgvtpxwnvvmpwmqnrwvxpx"
+    "vxwxxxxxwxxxxwxxvvvwaxxxxx"
+    "ippsfwrqnvtqrrmsukomrstxvt"
+    "lqiqkwrlnrwqouosropgoxvxux"
+    "krrvhvuihxvrutnswloottuxtn"
+    "nqrveuutqxupqjoqtpqnvswixv"
+    "nuvwdvwwexxwtwowxwvwxxwxvv"
+    "luttouvckwxsvppvxopuvutuxx"
+    "jtlsirxvmvwonvjmomtjwowqrw"
+    "moqrjrunmwwoplllvokjttosrs"
+    "lonrkxpsorsppxqssppoeswuvq"
+)
 FALSE_REPORTS = 0.01  # share of false reports to allow
 LENGTH_CLASSES = (32, 64)  # bounds of the three classes of length
 STEPS = 20  # histogram steps per power of ten of a p-value
@@ -76,15 +112,8 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     return F.when(text.rlike(pattern), located).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
 
 
-def upper_tail(deviate: Column) -> Column:
-    """P(Z > z) of a standard normal (Abramowitz and Stegun 26.2.17, error below 1e-7 for moderate z)."""
-
-    def tail(z: Column) -> Column:
-        series = lambda t: t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-        beyond = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) * let(1 / (1 + 0.2316419 * F.abs(z)), series)
-        return let(beyond, lambda p: F.when(z >= 0, p).otherwise(1 - p))
-
-    return let(deviate, tail)
+def inferred_alphabet(token: Column) -> Column:
+    return F.coalesce(*[F.when(token.rlike(pattern), F.lit(alphabet)) for pattern, alphabet in ALPHABETS])
 
 
 def looks_random(token: Column) -> Column:
@@ -116,16 +145,35 @@ def looks_random(token: Column) -> Column:
         places = F.transform(F.split(written, ""), lambda c: F.instr(alphabet, c).cast("double"))
         return let(places, lambda x: let(moments(x), lambda m: tests(x, m)))
 
-    return let(F.coalesce(*[F.when(token.rlike(pattern), F.lit(alphabet)) for pattern, alphabet in ALPHABETS]), battery)
+    return let(inferred_alphabet(token), battery)
 
 
 def text_evidence(token: Column) -> Column:
-    """-log10 of the chance that ordinary text switches character classes as often as the token."""
-    kinds = F.translate(token, "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_", "0" * 10 + "A" * 26 + "a" * 26 + "____")
-    # Without the characters that repeat the class of the next, one is left for each run.
-    changed = F.length(F.regexp_replace(kinds, r"(.)(?=\1)", "")) - 1
-    z = let(F.length(token) - 1, lambda n: (changed - TEXT_SWITCHES * n) / F.sqrt(TEXT_SWITCHES * (1 - TEXT_SWITCHES) * n))
-    return F.least(-F.log10(F.greatest(upper_tail(z), F.lit(10.0**-LOWEST))), F.lit(float(LOWEST)))
+    """log10 of how much likelier the token is as random characters of its encoding than as ordinary text; 0 if it is not.
+
+    All alphabets count as equally likely beforehand.
+    """
+    kinds = F.split(F.translate(token, f"0123456789{UPPER}{LOWER}+/-_", "0" * 10 + "A" * 26 + "a" * 26 + "____"), "")
+    letters = F.transform(F.split(F.lower(token), ""), lambda c: F.instr(F.lit(LOWER), c))
+
+    def rarity(kind: Column, before: Column, letter: Column, letter_before: Column) -> Column:
+        switch = F.when(before.isNull(), math.log10(4)).when(kind == before, -math.log10(1 - TEXT_SWITCHES)).otherwise(-math.log10(TEXT_SWITCHES / 3))
+        pair = F.substring(F.lit(LETTER_PAIRS), (letter_before - 1) * 26 + letter, F.lit(1))
+        char = (
+            F.when((letter > 0) & (letter_before > 0), (F.ascii(pair) - ord("a")) / 10)
+            .when(letter > 0, math.log10(26))
+            .otherwise(F.when(kind == "0", 1.0).otherwise(math.log10(4)))
+        )
+        return switch + char
+
+    as_text = let(
+        F.arrays_zip(kinds.alias("kind"), letters.alias("letter")),
+        lambda x: F.aggregate(
+            F.transform(x, lambda c, i: rarity(c["kind"], F.get(x, i - 1)["kind"], c["letter"], F.get(x, i - 1)["letter"])), F.lit(0.0), lambda a, v: a + v
+        ),
+    )
+    as_random = F.length(token) * F.log10(F.length(inferred_alphabet(token))) + math.log10(len(ALPHABETS))
+    return F.greatest(F.least(as_text - as_random, F.lit(float(LOWEST))), F.lit(0.0))
 
 
 def length_class(token: Column) -> Column:

@@ -147,6 +147,21 @@ def test_randomness_tests_find_random_tokens_and_pass_words(spark):
     assert not [i for i in hits if i >= len(tokens)]
 
 
+def test_random_tokens_of_every_encoding_are_found_among_many_words(spark):
+    rng = random.Random(8)
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [small.upper() + "234567", small + digits, small.upper() + digits, small, small.upper(), small + small.upper()]
+    # Made-up keys, one for each hundred ordinary long tokens.
+    tokens = ["".join(rng.choice(a) for _ in range(32)) for a in alphabets for _ in range(20)]
+    parts = "Report user_ account- Number/ window Filter gesellschaft versicherung election_ nombre/ gouvernement Value2 total".split()
+    words = ["".join(rng.choice(parts) for _ in range(5)) for _ in range(100 * len(tokens))]
+    docs = spark.createDataFrame(list(enumerate(tokens + words)), "doc_id long, text string")
+    hits = {r.doc_id for r in secrets.find_secrets(docs).where(F.size("secrets") > 0).select("doc_id").collect()}
+    for i in range(0, len(tokens), 20):
+        assert len(hits & set(range(i, i + 20))) >= 18
+    assert len([i for i in hits if i >= len(tokens)]) <= 2
+
+
 def test_redaction_masks_secrets_and_leaves_the_rest(spark):
     frame = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in SECRET_DOCS], DOCUMENTS)
     kept = {r.doc_id: r for r in secrets.redacted(frame).collect()}
