@@ -32,11 +32,23 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 # A paragraph or list item ends where one of its kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 SIDE_TAGS = frozenset("nav footer aside form button select dialog menu".split())
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+# Class names, ids and roles of side elements. The whole name must be made of such words and of
+# words for a place or a box: "site-footer" is a footer, but "no-sidebar" tells of a page's layout.
+_SIDE = (
+    r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|modal|nav[a-z]*|newsletter"
+    r"|notice|popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget"
 )
+_PLACE = r"area|bar|block|bottom|box|container|global|inner|links?|list|main|page|primary|secondary|section|site|top|wrap|wrapper"
+
+
+def _whole_names(side: str) -> re.Pattern:
+    return re.compile(rf"(?:^|\s)(?:(?:{_PLACE})[_-]+)*(?:{side})(?:[_-]+(?:{side}|{_PLACE}))*(?=\s|$)", re.I)
+
+
+SIDE_NAMES = _whole_names(rf"{_SIDE}|header|masthead")
+SIDE_NAMES_IN_ARTICLE = _whole_names(_SIDE)  # the header of an article holds its title
+# Elements that hold the main text whatever they are called.
+MAIN_TAGS = frozenset("html body main article".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>|<[!?][^>]*>|([^<]+|<)""", re.S)
 
@@ -93,7 +105,8 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             _, side, article = stack[-1]
             names = " ".join(n.strip("\"'") for n in NAMED.findall(attributes)) if "=" in attributes else ""
             # The header of an article holds its title; that of a page does not.
-            side = side or tag in SIDE_TAGS or (tag == "header" and not article) or bool(SIDE_NAMES.search(names))
+            side_names = SIDE_NAMES_IN_ARTICLE if article else SIDE_NAMES
+            side = side or tag in SIDE_TAGS or (tag == "header" and not article) or (tag not in MAIN_TAGS and bool(side_names.search(names)))
             stack.append((tag, side, article or tag in ("article", "main")))
     flush()
     return out

@@ -38,4 +38,9 @@ PAGES = [
         (f"<p>{WORDS}</p></article>", 1),
         (f"<footer><p>{WORDS}</p></footer></body>", 0),
     ],
+    [
+        (f'<body class="single no-sidebar"><div class="site-header"><p>{WORDS}.</p></div><div class="has-sidebar">', 0),
+        (f'<article class="post comments-open"><header class="entry-header"><h1>Harbour reopens</h1></header><p>{WORDS}.</p><p>Yes.</p></article>', 1),
+        (f'</div><div class="widget-area"><p>{WORDS}.</p></div><div id="site-footer"><p>{WORDS}.</p></div></body>', 0),
+    ],
 ]

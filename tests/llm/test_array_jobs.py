@@ -101,6 +101,21 @@ def test_extraction_keeps_the_article_alone(spark, tables):
     assert len(got) == 5
 
 
+def test_extraction_keeps_articles_in_wrappers_named_for_their_layout(spark, tables):
+    text = "The mill stood by the river for two hundred years before the water rose and took its wheel away"
+    article = f"<header class='entry-header'><h1>The old mill</h1></header><p>{text}.</p><p>{text}, they say.</p>"
+    side = f"<div class='site-footer'><p>{text}.</p></div>"
+    pages = [
+        f"<body class='single no-sidebar'><article>{article}</article>{side}",
+        f"<body><div class='has-sidebar'><article>{article}</article></div>{side}",
+        f"<body><article class='post comments-open'>{article}</article>{side}",
+        f"<body class='sidebar'><main class='widget'>{article}</main>{side}",
+        f"<body><article><div class='page-header'><h1>The old mill</h1></div><p>{text}.</p><p>{text}, they say.</p></article>{side}",
+    ]
+    got = extraction.page_texts(spark, tables(pages=([(i, "u", p) for i, p in enumerate(pages)], PAGES))).collect()
+    assert [r.text for r in got] == [f"The old mill\n{text}.\n{text}, they say."] * len(pages)
+
+
 def test_languages_are_told_apart_and_mixed(spark, tables):
     words = {"en": "the cat and this dog with three other fish", "de": "der hund und eine katze mit drei anderen fischen", "fr": "le chien et une chatte avec trois autres poissons"}
     rng = random.Random(4)
