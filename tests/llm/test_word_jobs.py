@@ -56,6 +56,18 @@ def test_contamination_equals_a_plain_search(spark, documents):
     assert in_order(got.collect()) == expected_contamination(docs, items)
 
 
+def test_documents_with_many_hit_windows_are_not_forced_into_a_broadcast(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, text), (2, "other words")], "doc_id long, text string")
+    windows = decontamination.benchmark_windows(spark.createDataFrame([(7, text)], ITEMS))
+    prints = decontamination.saved(decontamination.fingerprints(docs, windows), "test-fingerprints")
+    for limit, forced in ((1000, True), (100, False)):
+        monkeypatch.setattr(decontamination, "BROADCAST_ROWS", limit)
+        found = decontamination.shared_windows(docs, prints, windows)
+        assert ("strategy=broadcast" in found._jdf.queryExecution().analyzed().toString()) == forced
+        assert found.count() == 191
+
+
 def test_decontamination_keeps_clean_rows_and_extra_columns(spark):
     docs, items = odd_texts()
     frame = spark.createDataFrame([(i, t, "n", n) for n, (i, t) in enumerate(docs)], "doc_id long, text string, key string, w int")
