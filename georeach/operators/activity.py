@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ip import ipv4_to_long
@@ -62,7 +62,14 @@ def rank_order(count_col: str = "num_events", ip_col: str = "ip") -> list:
 
 
 # Leading characters of an address that part one user's equally busy addresses into groups.
-GROUP_PREFIX = 5
+# IPv6 addresses, known by a colon among the first characters, often share those and need more.
+GROUP_PREFIX, GROUP_PREFIX_V6 = 5, 12
+
+
+def group_prefix(ip: Column) -> Column:
+    """The part of an address that names its group; groups sort as their addresses do."""
+    short = F.substring(ip, 1, GROUP_PREFIX)
+    return F.coalesce(F.when(short.contains(":"), F.substring(ip, 1, GROUP_PREFIX_V6)).otherwise(short), F.lit(""))
 
 
 def rank_user_ips(counts: DataFrame) -> DataFrame:
@@ -74,7 +81,7 @@ def rank_user_ips(counts: DataFrame) -> DataFrame:
     tasks, and only the group sizes of a user meet in one.
     """
     grouped = counts.withColumns(
-        {"_null": F.col("ip").isNull(), "_prefix": F.coalesce(F.substring("ip", 1, GROUP_PREFIX), F.lit(""))}
+        {"_null": F.col("ip").isNull(), "_prefix": group_prefix(F.col("ip"))}
     )
     group = ["user_id", "num_events", "_null", "_prefix"]
     in_order = Window.partitionBy("user_id").orderBy(F.col("num_events").desc(), "_null", "_prefix")

@@ -88,6 +88,15 @@ def test_ranks_of_a_user_with_many_addresses_match_a_plain_window(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_ipv6_addresses_of_one_user_spread_over_groups(spark):
+    # Made-up addresses, and texts that are none.
+    ips = [f"2001:db8:{i * 37:x}::{i:x}" for i in range(500)] + ["2001.1.1.1", "20", "20012zz", "20012a:1", "::1", "", None]
+    counts = spark.createDataFrame([("u", ip, 1) for ip in ips], "user_id string, ip string, num_events long")
+    assert counts.select(activity.group_prefix(F.col("ip"))).distinct().count() > 100
+    want = counts.withColumn("num_events_rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*activity.rank_order())))
+    assert activity.rank_user_ips(counts).exceptAll(want).isEmpty()
+
+
 def test_a_day_with_a_late_purchase_gets_a_new_batch_key(spark):
     # Made-up purchases.
     day = dt.date(2024, 3, 1)
