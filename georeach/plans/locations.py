@@ -17,6 +17,7 @@ from ..functions.geo import haversine_km
 from ..functions.ip import ipv4_to_long
 from ..functions.text import billing_postal_code
 from ..operators import activity, audience, studies
+from ..operators.ipv6_join import ipv6_audience
 from ..operators.range_join import LAST, START, contained_in_any, geolocate
 from .common import DEFAULT_AREA, DEFAULT_AS_OF, Inputs
 
@@ -447,3 +448,11 @@ def signup_location_agreement(spark: SparkSession, root: str) -> DataFrame:
     return both.join(flags, "user_id", "left").select(
         "user_id", "purchase_zip", F.coalesce("same_zip", F.lit(False)).alias("same_zip")
     )
+
+
+def ipv6_audience_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Current members whom only their IPv6 addresses place in a region, so that the IPv4 audience misses them."""
+    inp = Inputs(spark, root)
+    seen = inp.resolved_pairs.select("user_id", "ip").unionByName(inp.user_purchase_ip.select("user_id", "ip"))
+    found = ipv6_audience(audience.member_ips(seen, inp.members), inp.region_blocks_by_area, inp.t.read("ip_blocks_v6"), inp.zips_by_area)
+    return found.join(inp.audience_by_area("any"), ["area", "user_id"], "left_anti")

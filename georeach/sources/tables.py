@@ -40,6 +40,7 @@ TABLE_SCHEMAS = {
     "subscriptions": "user_id string, subscription_id bigint, plan string, source string, merged_sub_start_time timestamp_ntz, merged_sub_exp_time timestamp_ntz",
     "user_signup_ip": "user_id string, timestamp timestamp_ntz, ip string, ipv4 bigint",
     "ip_blocks": "network string, geoname_id bigint, registered_country_geoname_id bigint, represented_country_geoname_id bigint, is_anonymous_proxy boolean, is_satellite_provider boolean, postal_code string, latitude double, longitude double, accuracy_radius bigint",
+    "ip_blocks_v6": "network string, geoname_id bigint, registered_country_geoname_id bigint, represented_country_geoname_id bigint, is_anonymous_proxy boolean, is_satellite_provider boolean, postal_code string, latitude double, longitude double, accuracy_radius bigint",
     "zip_source": "RecordNumber bigint, Zipcode string, ZipCodeType string, City string, State string, LocationType string, Lat double, Long double, Decommissioned boolean, EstimatedPopulation bigint",
     "metro_cities": "area string, State string, City string",
 }
