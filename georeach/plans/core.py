@@ -81,7 +81,7 @@ def user_purchase_ip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_user_ip_tables(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Rebuild the three per-user IP tables, stage all, then publish all.
+    """Rebuild the three per-user IP tables, stage all, then publish all at one instant.
 
     The top-IP table is derived from the staged count table, so both come
     from the same run. Returns (table, rows) of the tables now live.
@@ -96,7 +96,7 @@ def refresh_user_ip_tables(spark: SparkSession, root: str, run_id: str | None =
         "user_top_ip": stage_table(top, "user_top_ip", run),
         "user_purchase_ip": stage_table(inp.user_purchase_ip, "user_purchase_ip", run),
     }
-    publish_tables(spark, gens)
+    publish_tables(spark, gens, "user_ip_tables")
     parts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name in gens]
     out = parts[0]
     for p in parts[1:]:
