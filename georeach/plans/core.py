@@ -19,15 +19,16 @@ from ..sources.publish import new_run_id, publish_table, publish_tables, stage_t
 from .common import DEFAULT_AREA, Inputs
 
 
-def metro_zipcodes(spark: SparkSession, root: str, area: str = DEFAULT_AREA, out_dir: str | None = None) -> DataFrame:
+def metro_zipcodes(spark: SparkSession, root: str, area: str = DEFAULT_AREA, out_dir: str | None = None, zip_csv: str | None = None) -> DataFrame:
     """Build a region's ZIP lookup, hand it off as CSV and reload it with zeros intact.
 
+    The national list comes from the CSV at `zip_csv`, if given, else from its table.
     The national list is read as text only, filtered to PRIMARY and ACCEPTABLE
     places on the region's city list (exact text, city under its own state),
     ZIPs shorter than five characters are zero-padded, and duplicates removed.
     """
     inp = Inputs(spark, root)
-    lookup = regions.metro_zipcodes(files.as_text(inp.t.zip_source), inp.t.metro_cities, area)
+    lookup = regions.metro_zipcodes(files.read_zip_source(spark, zip_csv) if zip_csv else files.as_text(inp.t.zip_source), inp.t.metro_cities, area)
     path = out_dir or work_dir(spark, "metro_zipcodes")
     files.export_csv(lookup, path)
     return files.load_metro_zipcodes(spark, path)

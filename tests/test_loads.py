@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from georeach.operators.range_join import LAST, START, geolocate
-from georeach.plans import quality
+from georeach.plans import core, quality
 from georeach.sources import files
 
 from conftest import data_dir
@@ -75,3 +75,39 @@ def test_block_validation_stops_a_load_beyond_the_error_limit(spark, tmp_path):
         quality.ip_block_validation(spark, str(tmp_path), enforce=True)
     problems = quality.ip_block_validation(spark, str(tmp_path), error_limit=2, enforce=True)
     assert {r["problem"] for r in problems.collect()} == {"invalid"}
+
+
+GOOD_LINE = "1.0.1.0/24,1.0.1.0,1.0.1.255,16777472,16777727,9,,,true,false,07030,40.5,-74.25,5"
+
+
+def test_a_bulk_load_rejects_whole_files_with_a_bad_line(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    odd = '"1.0.0.0/24",1.0.0.0,1.0.0.255,16777216,16777471,7,8,,0,1," 0,7""0 ",40.123456789,"",10'.replace('"",10', ",10")
+    empty = GOOD_LINE.replace("07030", '""')
+    _write(folder / "good.csv.gz", odd, empty, GOOD_LINE.replace("07030", ""))
+    bad = {
+        "short": GOOD_LINE.removesuffix(",5"), "long": GOOD_LINE + ",6", "word": GOOD_LINE.replace("16777472", "many"), "space": GOOD_LINE.replace(",9,", ", 9,"),
+        "fraction": GOOD_LINE.replace(",9,", ",9.5,"), "flag": GOOD_LINE.replace("true", "maybe"), "huge": GOOD_LINE.replace(",9,", f",{2**63},"), "quoted": GOOD_LINE.replace(",9,", ',"",'),
+    }
+    for name, line in bad.items():
+        _write(folder / f"{name}.csv.gz", GOOD_LINE, line, GOOD_LINE)
+    _write(folder / "header.csv.gz")
+    table, report = files.bulk_load_ranges(spark, str(folder), str(tmp_path / "out"))
+    rows = sorted(table.collect(), key=lambda r: (r.network, r.postal_code is None))
+    assert [r.postal_code for r in rows] == [' 0,7"0 ', "", None]
+    assert tuple(rows[0])[3:10] == (16777216, 16777471, 7, 8, None, False, True) and rows[0].latitude == 40.123456789 and rows[0].longitude is None
+    got = {r.file.removesuffix(".csv.gz"): tuple(r)[1:] for r in report.collect()}
+    assert got == {"good": ("LOADED", 3, 3, 1, 0)} | dict.fromkeys(bad, ("LOAD_FAILED", 3, 0, 1, 1))
+
+    table, report = files.bulk_load_ranges(spark, str(folder), str(tmp_path / "lenient"), error_limit=2)
+    assert table.count() == 3 + 2 * len(bad) and report.where("status = 'LOADED'").count() == 1 + len(bad)
+
+
+def test_a_region_lookup_starts_from_the_zip_csv(spark, tmp_path):
+    spark.createDataFrame([("harbor", "NJ", "Hoboken"), ("harbor", "NJ", "Newark")], "area string, State string, City string").write.parquet(str(tmp_path / "metro_cities.parquet"))
+    columns = ",".join(files.ZIP_SOURCE_COLUMNS)
+    lines = ["1,7030,STANDARD,Hoboken,NJ,PRIMARY,40.7,-74.0,false,9", "2,07102,STANDARD,Newark,NJ,PRIMARY,40.7,-74.2,false,", "3,501,UNIQUE,Newark,NJ,ACCEPTABLE,,,,"]
+    (tmp_path / "zips.csv").write_text("\n".join([columns, *lines]) + "\n")
+    lookup = core.metro_zipcodes(spark, str(tmp_path), zip_csv=str(tmp_path / "zips.csv"))
+    assert sorted(r.postal_code for r in lookup.collect()) == ["00501", "07030", "07102"]
