@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -31,7 +33,9 @@ HIDDEN_TAGS = frozenset("iframe math noscript object script style svg template t
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A paragraph or list item ends where one of its kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-SIDE_TAGS = frozenset("nav footer aside form button select dialog menu".split())
+SIDE_TAGS = frozenset("footer aside".split())
+# These are side elements as well, but no article stands in one: if one begins there, an end tag is missing or the form wraps the page.
+LOOSE_SIDE_TAGS = frozenset("nav form button select dialog menu".split())
 # Class names, ids and roles of side elements. The whole name must be made of such words and of
 # words for a place or a box: "site-footer" is a footer, but "no-sidebar" tells of a page's layout.
 _SIDE = (
@@ -50,66 +54,122 @@ SIDE_NAMES_IN_ARTICLE = _whole_names(_SIDE)  # the header of an article holds it
 # Elements that hold the main text whatever they are called.
 MAIN_TAGS = frozenset("html body main article".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>|<[!?][^>]*>|([^<]+|<)""", re.S)
+COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""")
+# For the rest of a page in which a tag has no end: quotes no longer count.
+BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>")
+TAG_START = re.compile("</?[a-zA-Z]")
+END_OF_HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN_TAGS}
 
 FEATURES = 8
 
 
+class Surroundings(NamedTuple):
+    """What the open elements around a place tell about it."""
+
+    tag: str = ""
+    side: bool = False  # in a side element
+    loose: bool = False  # in one that an article ends
+    article: bool = False
+    form: int = 0  # number of the outermost form
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """(text, slash, tag, attributes) of each piece of text and each tag, in time proportional to the page."""
+    at, pattern = 0, TAG
+    while at < len(page):
+        if page[at] != "<":
+            end = page.find("<", at)
+            end = len(page) if end < 0 else end
+            yield page[at:end], "", "", ""
+            at = end
+        elif page.startswith(("<!", "<?"), at):
+            at = COMMENT.match(page, at).end()
+        elif page[at + 1 : at + 2].isalpha() or page[at + 1 : at + 2] == "/":
+            tag = pattern.match(page, at)
+            if not tag and pattern is TAG:
+                # Only a tag that runs to the end of the page is worth no second look.
+                pattern = BROKEN_TAG if TAG_START.match(page, at) else TAG
+                tag = pattern.match(page, at)
+            if not tag:
+                yield "<", "", "", ""
+                at += 1
+                continue
+            at = tag.end()
+            name = tag[2].lower()
+            yield "", tag[1], name, tag[3]
+            if name in HIDDEN_TAGS and not tag[1]:
+                end = END_OF_HIDDEN[name].search(page, at)
+                at = end.end() if end else len(page)
+        else:
+            yield "<", "", "", ""
+            at += 1
+
+
+def inside(around: Surroundings, tag: str, attributes: str, forms: int) -> Surroundings:
+    """The surroundings within a new element."""
+    names = " ".join(n.strip("\"'") for n in NAMED.findall(attributes)) if "=" in attributes else ""
+    main = tag in ("article", "main")
+    article = around.article or main
+    # The header of an article holds its title; that of a page does not.
+    side_names = SIDE_NAMES_IN_ARTICLE if around.article else SIDE_NAMES
+    side = around.side or tag in SIDE_TAGS or (tag == "header" and not around.article) or (tag not in MAIN_TAGS and bool(side_names.search(names)))
+    loose = not main and (around.loose or (tag in LOOSE_SIDE_TAGS and tag != "form"))
+    form = 0 if main else around.form or (forms if tag == "form" else 0)
+    return Surroundings(tag, side and tag != "main", loose, article, form)
+
+
 def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """(text, words, linked words, in a side element, in an article) of every block that has text."""
-    out: list[tuple[str, int, int, bool, bool]] = []
+    """(text, words, linked words, in a side element, in an article) of every block that has text.
+
+    A form is a side element unless it holds most of the page's text.
+    """
+    out: list[tuple[str, int, int, Surroundings]] = []
     text: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # element, side, article
-    in_link = False
+    stack = [Surroundings()]
+    still_open: Counter[str] = Counter()
+    in_link, forms = False, 0
 
     def flush() -> None:
         words = " ".join("".join(text).split())
         if words:
-            out.append((words, words.count(" ") + 1, len("".join(linked).split()), *stack[-1][1:]))
+            out.append((words, words.count(" ") + 1, len("".join(linked).split()), stack[-1]))
         text.clear()
         linked.clear()
 
-    at = 0
-    while match := TOKEN.search(page, at):
-        at = match.end()
-        closing, tag, attributes, data = match.groups()
-        if data is not None:
+    for data, closing, tag, attributes in tokens(page):
+        if data:
             data = html.unescape(data)
             text.append(data)
             if in_link:
                 linked.append(data)
-            continue
-        if not tag:
-            continue
-        tag = tag.lower()
-        if tag in HIDDEN_TAGS and not closing:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if tag == "a":
+        elif tag == "a":
             in_link = not closing
             linked.append(" ")
         elif tag == "br":
             text.append(" ")
-        if tag not in BLOCK_TAGS:
-            continue
-        flush()
-        if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
-        elif tag not in VOID_TAGS:
-            if tag in SELF_CLOSING and stack[-1][0] == tag:
-                stack.pop()
-            _, side, article = stack[-1]
-            names = " ".join(n.strip("\"'") for n in NAMED.findall(attributes)) if "=" in attributes else ""
-            # The header of an article holds its title; that of a page does not.
-            side_names = SIDE_NAMES_IN_ARTICLE if article else SIDE_NAMES
-            side = side or tag in SIDE_TAGS or (tag == "header" and not article) or (tag not in MAIN_TAGS and bool(side_names.search(names)))
-            stack.append((tag, side, article or tag in ("article", "main")))
+        elif tag in BLOCK_TAGS:
+            flush()
+            if closing:
+                while still_open[tag]:
+                    gone = stack.pop().tag
+                    still_open[gone] -= 1
+                    if gone == tag:
+                        break
+            elif tag not in VOID_TAGS:
+                if tag in SELF_CLOSING and stack[-1].tag == tag:
+                    still_open[stack.pop().tag] -= 1
+                forms += tag == "form"
+                stack.append(inside(stack[-1], tag, attributes, forms))
+                still_open[tag] += 1
     flush()
-    return out
+
+    in_form: Counter[int] = Counter()
+    for _, words, _, around in out:
+        in_form[around.form] += 0 if around.side or around.loose else words
+    most = in_form.total() / 2
+    return [(words, n, links, a.side or a.loose or (a.form > 0 and in_form[a.form] <= most), a.article) for words, n, links, a in out]
 
 
 def features(found: list[tuple[str, int, int, bool, bool]]) -> list[list[float]]:

@@ -83,17 +83,16 @@ def license_matches(docs: DataFrame, templates: tuple[Template, ...] = PHRASES +
     rank = {w: i for i, w in enumerate(order)}
     stride = max(map(len, texts))
 
-    # The inverted index: one row for each prefix word of each template.
-    index = []
+    # The inverted index: one row for each word in a template's prefix, so that the join repeats no row.
+    index: dict[str, list[tuple]] = {}
     for t, w in zip(templates, texts, strict=True):
         tokens = sorted(set(w), key=rank.get)
         need = len(tokens) if t.exact else math.ceil(containment * len(tokens) - 1e-9)
         for i, token in enumerate(tokens[: len(tokens) - need + 1]):
-            index.append((token, i, t.label, t.exact, w, tokens, need))
-    prefixes = sorted({row[0] for row in index})
-    index = spark.createDataFrame(
-        index, "token string, template_at int, label string, exact boolean, phrase array<string>, tokens array<string>, need int"
-    )
+            index.setdefault(token, []).append((i, t.label, t.exact, w, tokens, need))
+    prefixes = sorted(index)
+    template = "struct<at:int,label:string,exact:boolean,phrase:array<string>,tokens:array<string>,need:int>"
+    index = spark.createDataFrame(list(index.items()), f"token string, templates array<{template}>")
     w = F.col("w")
     hits = F.filter(F.transform(w, lambda x, i: F.when(x.isin(prefixes), i)), lambda i: i.isNotNull())
     # A hit lies in the block that starts at its stride and in the one before.
@@ -114,25 +113,27 @@ def license_matches(docs: DataFrame, templates: tuple[Template, ...] = PHRASES +
         .withColumn("common", F.array_intersect(_strings(order), "block"))  # in global order
     )
     candidates = blocks.select("*", F.posexplode_outer("common").alias("block_at", "token")).join(F.broadcast(index), "token", "left")
-    overlap = F.size(F.array_intersect("common", "tokens"))
-    enough = (
-        (F.size("common") >= F.col("need"))
-        & (F.least(F.size("tokens") - F.col("template_at"), F.size("common") - F.col("block_at")) >= F.col("need"))
-        & (overlap >= F.col("need"))
-    )
-    block, phrase = F.col("block"), F.col("phrase")
-    places = F.filter(
-        F.transform(block, lambda x, i: F.when((x == phrase[0]) & (F.slice(block, i + 1, F.size(phrase)) == phrase), F.col("start") + i)),
-        lambda i: i.isNotNull(),
+    overlap = lambda t: F.size(F.array_intersect("common", t["tokens"]))
+    enough = lambda t: (
+        (F.size("common") >= t["need"])
+        & (F.least(F.size(t["tokens"]) - t["at"], F.size("common") - F.col("block_at")) >= t["need"])
+        & (overlap(t) >= t["need"])
     )
-    at = F.when(F.col("exact"), places).otherwise(F.array(F.lit(None).cast("int")))
-    match = lambda i: F.struct("label", "exact", i.alias("at"), (overlap / F.size("tokens")).alias("score"))
+
+    def places(phrase: Column) -> Column:
+        stands = lambda x, i: (x == phrase[0]) & (F.slice("block", i + 1, F.size(phrase)) == phrase)
+        return F.filter(F.transform("block", lambda x, i: F.when(stands(x, i), F.col("start") + i)), lambda i: i.isNotNull())
+
+    def matches(t: Column) -> Column:
+        at = F.when(t["exact"], places(t["phrase"])).otherwise(F.array(F.lit(None).cast("int")))
+        return F.transform(at, lambda i: F.struct(t["label"].alias("label"), t["exact"].alias("exact"), i.alias("at"), (overlap(t) / F.size(t["tokens"])).alias("score")))
+
     found = candidates.select(
         "doc_id",
         "key",
         "n_words",
         ((F.col("nth") == 0) & (F.coalesce("block_at", F.lit(0)) == 0)).cast("int").alias("first"),
-        F.when(enough, F.transform(at, match)).alias("found"),
+        F.flatten(F.transform(F.filter("templates", enough), matches)).alias("found"),
     )
     return found.groupBy("doc_id", "key", "n_words").agg(
         F.sum("first").alias("copies"), F.array_distinct(F.flatten(F.collect_set("found"))).alias("matches")

@@ -41,6 +41,8 @@ ALPHABETS = (
     (r"^([a-z0-9]+|[A-Z0-9]+)$", "0123456789" + LOWER),
     (r"^[A-Za-z]+$", UPPER + LOWER),
     (r"^[A-Za-z0-9]+$", "0123456789" + UPPER + LOWER),
+    (r"^[A-Za-z0-9+/]+$", UPPER + LOWER + "0123456789+/"),
+    (r"^[A-Za-z0-9_-]+$", UPPER + LOWER + "0123456789-_"),
     (r"", UPPER + LOWER + "0123456789+/-_"),
 )
 
@@ -92,22 +94,17 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     """
     found = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
     between = F.split(text, pattern, -1)
+
+    # Starts are gathered as text: a list would be copied span by span for each one added.
+    add = lambda a, x: let(
+        a["at"] + F.length(x["before"]),
+        lambda start: F.struct((start + F.length(x["match"])).alias("at"), F.concat(a["starts"], F.lit(","), start.cast("string")).alias("starts")),
+    )
+    starts = lambda z: F.split(F.substring(F.aggregate(z, F.struct(F.lit(0).alias("at"), F.lit("").alias("starts")), add)["starts"], 2, 1 << 30), ",")
+    span = lambda start, match: F.struct(start.alias("start"), (start + F.length(match)).alias("end"), match.alias("match"))
     located = let(
-        F.arrays_zip(found(0).alias("match"), found(group).alias("value"), between.alias("before")),
-        lambda z: F.aggregate(
-            F.filter(z, lambda x: x["match"].isNotNull()),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("out")),
-            lambda a, x: let(
-                a["at"] + F.length(x["before"]),
-                lambda start: F.struct(
-                    (start + F.length(x["match"])).alias("at"),
-                    F.when(
-                        F.length(x["value"]) >= least,
-                        F.concat(a["out"], F.array(F.struct(start.alias("start"), (start + F.length(x["match"])).alias("end"), x["match"].alias("match")))),
-                    ).otherwise(a["out"]).alias("out"),
-                ),
-            ),
-        )["out"],
+        F.filter(F.arrays_zip(found(0).alias("match"), found(group).alias("value"), between.alias("before")), lambda x: x["match"].isNotNull()),
+        lambda z: F.array_compact(F.zip_with(z, starts(z), lambda x, start: F.when(F.length(x["value"]) >= least, span(start.cast("int"), x["match"])))),
     )
     return F.when(text.rlike(pattern), located).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
 
@@ -124,8 +121,16 @@ def looks_random(token: Column) -> Column:
     def tests(x: Column, m: Column) -> Column:
         n, k, mean, high = (m[name] for name in ("n", "k", "mean", "high"))
         above = lambda v: v > k / 2
-        # Each character counts its equals, so this sums the squared counts.
-        squares = total(F.transform(x, lambda v: F.size(F.filter(x, lambda u: u == v)).cast("double")))
+        # Equal characters stand together once sorted; the n-th of a run adds 2n - 1, and so a run of n adds n squared.
+        squares = F.aggregate(
+            F.array_sort(x),
+            F.struct(F.lit(-1.0).alias("last"), F.lit(0.0).alias("run"), F.lit(0.0).alias("sum")),
+            lambda a, v: F.struct(
+                v.alias("last"),
+                F.when(v == a["last"], a["run"] + 1).otherwise(1.0).alias("run"),
+                (a["sum"] + F.when(v == a["last"], 2 * a["run"] + 1).otherwise(1.0)).alias("sum"),
+            ),
+        )["sum"]
         uniform = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
         runs = 1 + total(F.transform(x, lambda v, i: as_one(above(v) != above(F.get(x, i + 1)))))
         ordered = let(2 * high * (n - high), lambda p: F.abs(runs - p / n - 1) <= TWO_SIDED * F.sqrt(p * (p - n) / (n * n * (n - 1))))
@@ -201,28 +206,40 @@ def evidence_thresholds(docs: DataFrame) -> list[float]:
     return out
 
 
+def touches_known(spans: Column) -> Column:
+    """For each of the sorted spans (start, rank, end, match): is it a token that shares a character with a span of known shape?
+
+    One sweep looks for known spans that begin before a token, another for later ones.
+    """
+    token = lambda s: s["match"].isNotNull()
+
+    def sweep(ordered: Column, first: int, hit, edge) -> Column:
+        step = lambda a, s: F.struct(F.when(token(s), a["edge"]).otherwise(edge(a["edge"], s)).alias("edge"), F.concat(a["out"], F.when(token(s) & hit(a["edge"], s), "1").otherwise("0")).alias("out"))
+        return F.aggregate(ordered, F.struct(F.lit(first).alias("edge"), F.lit("").alias("out")), step)["out"]
+
+    before = sweep(spans, 0, lambda edge, s: edge > s["start"], lambda edge, s: F.greatest(edge, s["end"]))
+    after = sweep(F.reverse(spans), (1 << 31) - 1, lambda edge, s: edge < s["end"], lambda edge, s: F.least(edge, s["start"]))
+    return F.zip_with(F.split(before, ""), F.split(F.reverse(after), ""), lambda x, y: (x == "1") | (y == "1"))
+
+
 def secret_spans(text: Column, thresholds: list[float]) -> Column:
     """(start, end, kind) of every secret in a text, by start and then by kind as listed in SHAPES; `random` comes last.
 
     A random token that touches a span of known shape is left to that span.
     """
     whole = F.coalesce(text, F.lit(""))
-    kind = lambda found, rank: F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end")))
-    known = F.concat(*[kind(spans(whole, pattern, group, least), i) for i, (_, pattern, group, least) in enumerate(SHAPES)])
+    ranked = lambda found, rank, match: F.transform(
+        found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), match(s).cast("string").alias("match"))
+    )
+    known = [ranked(spans(whole, pattern, group, least), i, lambda s: F.lit(None)) for i, (_, pattern, group, least) in enumerate(SHAPES)]
+    tokens = ranked(spans(whole, TOKEN), len(SHAPES), lambda s: s["match"])
     enough = lambda t: text_evidence(t) >= F.element_at(F.array(*[F.lit(x) for x in thresholds]), length_class(t) + 1)
-    free = lambda s, base: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     names = F.array(*[F.lit(n) for n, *_ in SHAPES], F.lit("random"))
+    secret = lambda s, touches: s["match"].isNull() | (~touches & enough(s["match"]) & looks_random(s["match"]))
+    named = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.element_at(names, s["rank"] + 1).alias("kind"))
     return let(
-        known,
-        lambda base: F.transform(
-            F.array_sort(
-                F.concat(
-                    base,
-                    kind(F.filter(spans(whole, TOKEN), lambda s: free(s, base) & enough(s["match"]) & looks_random(s["match"])), len(SHAPES)),
-                )
-            ),
-            lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.element_at(names, s["rank"] + 1).alias("kind")),
-        ),
+        F.array_sort(F.concat(*known, tokens)),
+        lambda found: F.array_compact(F.zip_with(found, touches_known(found), lambda s, touches: F.when(s.isNotNull() & secret(s, touches), named(s)))),
     )
 
 

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import star_edges
-from .words import saved, table
+from .words import broadcast_upto, saved, table, text_key
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
+BROADCAST_ROWS = 1_000_000  # ids and keys of documents, 16 bytes each; beyond it the join is left to Spark
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -48,14 +49,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, fingerprint) of every row."""
+    """(doc_id, key, fingerprint) of every row; `key` tells texts that share an id apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             prints = [fingerprint(t.as_py()) for t in b.column("text")]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("key"), pa.array(prints, pa.int64())], ["doc_id", "key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("key"), "text").mapInArrow(run, "doc_id long, key long, fingerprint long")
 
 
 def near_pairs(prints: DataFrame) -> DataFrame:
@@ -83,11 +84,12 @@ def near_pairs(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of `docs`.
+    """(doc_id, key, fingerprint, component, component_id) for every row of `docs`.
 
     component_id is the smallest doc_id that can be reached over links of at
     most three bits. Texts without words share fingerprint zero. Rows with a
     null id take part, but lend no id; a component of such rows alone has none.
+    `component` tells components apart even so: it is one of their fingerprints.
     """
     rows = saved(with_fingerprints(docs), "fingerprints")
     distinct = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -95,10 +97,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
     member = distinct.join(linked, distinct["fingerprint"] == linked["node"])
     first = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    joined = member.select("fingerprint", "root").join(first, "root").select("fingerprint", "component_id")
-    alone = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left_anti").select("fingerprint", F.col("first_id").alias("component_id"))
+    joined = member.select("fingerprint", "root").join(first, "root").select("fingerprint", F.col("root").alias("component"), "component_id")
+    alone = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left_anti").select("fingerprint", F.col("fingerprint").alias("component"), F.col("first_id").alias("component_id"))
     components = saved(joined.unionByName(alone), "fingerprint-components")
-    return rows.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(components, "fingerprint").select("doc_id", "key", "fingerprint", "component", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -110,15 +112,19 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each component, that with the smallest id, with all its columns.
 
-    Of repeated rows with that id one stays. Rows without an id stay only where
-    no document with an id is near them, one for each fingerprint.
+    Texts that share an id are documents of their own. Of rows equal in id and
+    text one stays. A row without an id stays only if no document with an id is in its component.
     """
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.join(saved(kept, "kept-documents"), F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    nameless = docs.where(F.col("doc_id").isNull())
-    if nameless.isEmpty():
-        return named
-    lone = found.where(F.col("component_id").isNull()).select(F.col("fingerprint").alias("_lone")).distinct()
-    with_print = nameless.withColumn("_print", F.udf(fingerprint, "long", useArrow=False)("text")).dropDuplicates(["_print"])
-    return named.unionByName(with_print.join(lone, F.col("_print") == F.col("_lone"), "left_semi").drop("_print"))
+    document = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
+    found = near_duplicates(docs).groupBy("component", document.alias("document")).agg(F.count(F.lit(1)).alias("rows"))
+    first = found.groupBy("component").agg(F.min("document").alias("first"))
+    judged = saved(found.join(first, "component").select("document.*", "rows", (F.col("document") == F.col("first")).alias("stays")), "judged-documents")
+    # Most documents stay as they are, so only the others are looked up.
+    others = judged.where(~F.col("stays") | (F.col("rows") > 1)).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "stays")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key"))
+    looked_up = lambda stays: broadcast_upto(others.where(F.col("stays") == stays).drop("stays"), BROADCAST_ROWS)
+    kept = docs.join(looked_up(False), same, "left_anti")
+    if others.where("stays").isEmpty():
+        return kept
+    once = kept.join(looked_up(True), same, "left_semi").withColumn("_key", text_key(F.col("text"))).dropDuplicates(["doc_id", "_key"]).drop("_key")
+    return kept.join(looked_up(True), same, "left_anti").unionByName(once)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 
 import numpy as np
 import xxhash
@@ -73,6 +74,16 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest.values()))
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rows = [(1, "a stone lies in the river"), (1, "two birds sat upon a wire all day"), (1, "nothing else was said that evening"), (1, "a stone lies in the river")]
+    rows += [(None, "a lone text without any id at all"), (None, "a lone text without any id at all"), (None, "a stone lies in the river"), (2, None), (3, "")]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component string")
+    kept = simhash.without_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == sorted([*rows[:3], rows[4], rows[7]], key=str)
+    assert simhash.without_near_duplicates(frame.where("doc_id > 9")).count() == 0
+
+
 def test_archives_round_trip(spark, tables):
     pages = [(3, "http://a.example/ x", "<p>é</p>"), (1, "http://b.example/", "<p>é</p>"), (2, None, None), (5, "u", ""), (6, "u", "a\r\n\r\n\r\nWARC/1.1\r\nb")]
     pages += [(7, "u", "x" * 200_000), (None, "u", "<p>é</p>"), (None, "u", "alone")]
@@ -116,6 +127,32 @@ def test_extraction_keeps_articles_in_wrappers_named_for_their_layout(spark, tab
     assert [r.text for r in got] == [f"The old mill\n{text}.\n{text}, they say."] * len(pages)
 
 
+def test_extraction_keeps_articles_in_forms_and_after_missing_end_tags(spark, tables):
+    text = "The mill stood by the river for two hundred years before the water rose and took its wheel away"
+    parts = f"<h1>The old mill</h1><p>{text}.</p><p>{text}, they say.</p>"
+    ask = "<form><label>Your name</label><p>Write to us about this page.</p></form>"
+    pages = [
+        f"<body><form id='f'><nav><a href='/'>Home</a></nav><article>{parts}</article></form>",
+        f"<body><form id='f'><div>{parts}</div></form>",
+        f"<body><nav><a href='/'>Home</a><article>{parts}</article>",
+        f"<body><article>{parts}{ask}</article>{ask}",
+        f"<body><div><nav><a href='/'>Home</a></div><main>{parts}</main></nav>",
+    ]
+    got = extraction.page_texts(spark, tables(pages=([(i, "u", p) for i, p in enumerate(pages)], PAGES))).collect()
+    assert [r.text for r in got] == [f"The old mill\n{text}.\n{text}, they say."] * len(pages)
+
+
+def test_broken_markup_takes_time_in_proportion(spark):
+    n = 1_000_000
+    pieces = ["<a ", "<a '", '<a "x', "<", "</", "<p", "<div>", "<!", "<!--", "<p a='", "&amp", "<title>", "<b x=\"'>", "<form>"]
+    started = time.process_time()
+    for piece in pieces:
+        extraction.blocks(piece * (n // len(piece)))
+    extraction.blocks("<div>" * 100_000 + "</p>" * 100_000 + "</div>" * 100_000)
+    assert time.process_time() - started < 60
+    assert extraction.blocks("a < b <c d='> <p>e</p> f")[-1][0].endswith("f")
+
+
 def test_languages_are_told_apart_and_mixed(spark, tables):
     words = {"en": "the cat and this dog with three other fish", "de": "der hund und eine katze mit drei anderen fischen", "fr": "le chien et une chatte avec trois autres poissons"}
     rng = random.Random(4)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -120,6 +121,29 @@ def test_notices_match_at_the_containment_threshold(spark):
     assert found == {1: {"bsd"}, 2: set()}
 
 
+def test_license_join_equals_a_plain_one_when_templates_share_their_rarest_word(spark):
+    rng = random.Random(9)
+    vocabulary = "a b c d e f g h i j k l m n o".split()
+    templates = [licenses.Template(f"t{n}", " ".join(["rare", *rng.sample(vocabulary, 6 + n)])) for n in range(4)]
+    templates += [licenses.Template("exact", "rare a", exact=True), licenses.Template("other", "rare b", exact=True)]
+    docs = [(i, " ".join(rng.choice([*vocabulary, "rare"]) for _ in range(rng.randint(0, 60)))) for i in range(80)]
+    docs += [docs[3], docs[3], (3, "rare a rare b"), (90, None)]
+    stride = max(len(t.text.split()) for t in templates)
+    want = {}
+    for doc, text in docs:
+        words, labels = plain_words(text), set()
+        for t in templates:
+            tokens = t.text.split()
+            if t.exact:
+                labels |= {(t.label, i) for i in range(len(words)) if words[i : i + 2] == tokens}
+            elif any(len(set(words[at : at + 2 * stride]) & set(tokens)) >= 0.8 * len(tokens) for at in range(0, len(words), stride)):
+                labels.add((t.label, None))
+        want.setdefault((doc, text), [0, labels])[0] += 1
+    got = licenses.license_matches(spark.createDataFrame(docs, "doc_id long, text string"), tuple(templates), 0.8).collect()
+    found = in_order((r.doc_id, r.n_words, r.copies, str(sorted({(m.label, m.at) for m in r.matches}, key=str))) for r in got)
+    assert found == in_order((doc, len(plain_words(text)), n, str(sorted(labels, key=str))) for (doc, text), (n, labels) in want.items())
+
+
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 KEY = "AKIA" + "Z9Q2" * 4  # made up
 SECRET_DOCS = [
@@ -174,6 +198,28 @@ def test_random_tokens_of_every_encoding_are_found_among_many_words(spark):
     assert len([i for i in hits if i >= len(tokens)]) <= 2
 
 
+def test_random_keys_of_any_length_are_found(spark):
+    rng = random.Random(10)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    # Made-up keys in both base64 alphabets.
+    keys = [(n, "".join(rng.choice(letters + end) for _ in range(n))) for n in (40, 100, 400, 900, 2000, 4000) for end in ("+/", "-_") for _ in range(10)]
+    docs = spark.createDataFrame([(i, f"see {k} here") for i, (_, k) in enumerate(keys)], "doc_id long, text string")
+    hits = {r.doc_id for r in secrets.find_secrets(docs).where(F.size("secrets") > 0).collect()}
+    for n in {n for n, _ in keys}:
+        assert sum(i in hits for i, (length, _) in enumerate(keys) if length == n) >= 18
+
+
+def test_very_long_tokens_and_many_secrets_take_seconds(spark):
+    rng = random.Random(11)
+    token = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/") for _ in range(1_000_000))
+    many = " ".join(f"{rng.getrandbits(128):032x}" for _ in range(10_000))  # made up
+    docs = spark.createDataFrame([(1, token), (2, many)], "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: r.n for r in secrets.find_secrets(docs).select("doc_id", F.size("secrets").alias("n")).collect()}
+    assert found == {1: 1, 2: 10_000}
+    assert time.monotonic() - started < 60
+
+
 def test_redaction_masks_secrets_and_leaves_the_rest(spark):
     frame = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in SECRET_DOCS], DOCUMENTS)
     kept = {r.doc_id: r for r in secrets.redacted(frame).collect()}
