@@ -15,8 +15,8 @@ COUNT_COLUMNS = ("user_id", "ip", "ipv4", "num_events", "num_events_rank")
 TOP_COLUMNS = ("user_id", "ip", "ipv4", "num_events")
 
 
-def resolved_event_pairs(tracks: DataFrame, users: DataFrame) -> DataFrame:
-    """Pre-aggregated resolved events: (user_id, ip, pairs).
+def resolved_event_pairs(tracks: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Pre-aggregated resolved events: (user_id, ip, pairs), apart for each value of the columns `by`.
 
     Events are first counted per (own user_id, email, ip), which collapses the
     hot kiosk account and gateway addresses before any shuffle join; the counts
@@ -25,18 +25,18 @@ def resolved_event_pairs(tracks: DataFrame, users: DataFrame) -> DataFrame:
     shared by two accounts counts an event for both. Unresolved events drop.
     """
     pre = tracks.groupBy(
-        "user_id", F.col("context_traits_email").alias("email"), F.col("context_ip").alias("ip")
+        *by, "user_id", F.col("context_traits_email").alias("email"), F.col("context_ip").alias("ip")
     ).agg(F.count(F.lit(1)).alias("pairs"))
     resolved = resolve_user_ids(pre, account_identities(users), "email")
     return (
         drop_unidentified(resolved)
-        .groupBy("user_id", "ip")
+        .groupBy(*by, "user_id", "ip")
         .agg(F.sum("pairs").alias("pairs"))
     )
 
 
-def count_events_by_ip(sources: Sequence[DataFrame], users: DataFrame) -> DataFrame:
-    """Event counts per resolved (user_id, ip, ipv4) summed over `sources`.
+def count_events_by_ip(sources: Sequence[DataFrame], users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Event counts per resolved (user_id, ip, ipv4) summed over `sources`, apart for each value of the columns `by`.
 
     A source listed twice counts twice. Identical DataFrame objects are counted
     once and weighted by how often they appear, so repeating a source costs no
@@ -47,13 +47,13 @@ def count_events_by_ip(sources: Sequence[DataFrame], users: DataFrame) -> DataFr
         entry = weights.setdefault(id(df), [df, 0])
         entry[1] += 1
     parts = [
-        resolved_event_pairs(df, users).select("user_id", "ip", (F.col("pairs") * w).alias("num_events"))
+        resolved_event_pairs(df, users, by).select(*by, "user_id", "ip", (F.col("pairs") * w).alias("num_events"))
         for df, w in weights.values()
     ]
     merged = union_sources(parts)
     if len(parts) > 1:
-        merged = merged.groupBy("user_id", "ip").agg(F.sum("num_events").alias("num_events"))
-    return merged.select("user_id", "ip", ipv4_to_long("ip").alias("ipv4"), F.col("num_events").cast("long"))
+        merged = merged.groupBy(*by, "user_id", "ip").agg(F.sum("num_events").alias("num_events"))
+    return merged.select(*by, "user_id", "ip", ipv4_to_long("ip").alias("ipv4"), F.col("num_events").cast("long"))
 
 
 def rank_order(count_col: str = "num_events", ip_col: str = "ip") -> list:

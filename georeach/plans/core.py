@@ -59,7 +59,7 @@ def ip_location_load_report(spark: SparkSession, root: str) -> DataFrame:
     return files.load_report(raw)
 
 
-def _published(df: DataFrame, name: str) -> DataFrame:
+def published(df: DataFrame, name: str) -> DataFrame:
     """Stage `df` completely, make it live as `name` (the table before it stays as `<name>_old`), and return it."""
     spark = df.sparkSession
     publish_table(spark, name, stage_table(df, name, new_run_id()))
@@ -68,17 +68,17 @@ def _published(df: DataFrame, name: str) -> DataFrame:
 
 def user_event_ip_counts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the events per resolved user and IP, ranked per user (counts doubled)."""
-    return _published(Inputs(spark, root).user_event_ip_counts, "user_event_ip_counts")
+    return published(Inputs(spark, root).user_event_ip_counts, "user_event_ip_counts")
 
 
 def user_top_ip(spark: SparkSession, root: str) -> DataFrame:
     """Publish each user's busiest IP."""
-    return _published(Inputs(spark, root).user_top_ip, "user_top_ip")
+    return published(Inputs(spark, root).user_top_ip, "user_top_ip")
 
 
 def user_purchase_ip(spark: SparkSession, root: str) -> DataFrame:
     """Publish the distinct successful purchases of identified users with address and account email."""
-    return _published(Inputs(spark, root).user_purchase_ip, "user_purchase_ip")
+    return published(Inputs(spark, root).user_purchase_ip, "user_purchase_ip")
 
 
 def refresh_user_ip_tables(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:

@@ -1,134 +1,76 @@
-"""Daily incremental maintenance: merge each day's new rows into the stored
-per-user tables instead of recomputing the whole history.
-
-A batch is one day of input; its key is the ISO date. Merging a day that
-the store has recorded already does nothing, and the store records each
-merged day, so a rerun or an overlapping backfill is safe. A daily schedule
-calls `merge_event_day` / `merge_purchase_day` with one day. Replaying a
-long history (a backfill, or catching up after downtime) applies the days in
-date order `days_per_merge` at a time: the days of a group are added in one
-generation, which gives the same table as one merge per day because the
-merges are additive (counts) or set unions (purchases), while each day is
-still recorded on its own.
+"""Daily incremental maintenance: the per-user tables grow by the days that are new.
+
+A batch is one day of input. A run compares each day's number of rows and a sum of
+their hashes with what the table was made from, and works out only the days
+that are new or have changed, all of them in one pass over the feed. A day
+that has gained late rows replaces its old batch; a rerun on unchanged input
+writes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import purchases
+from ..operators import activity, purchases
 from ..session import work_dir
+from ..sources.batches import BATCH, CONTENT, stored_batches, write_batches
 from ..streaming import jobs
-from .common import Inputs
-
-DAY = "_day"
-UNDATED = "undated"
-# Days merged per generation when replaying history; a daily run merges one.
-REPLAY_DAYS_PER_MERGE = 31
-
-
-def _day_key(day: dt.date | None) -> str:
-    return UNDATED if day is None else day.isoformat()
-
-
-def _rows_of(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    keys = [k.partition(":")[0] for k in keys]
-    dated = [dt.date.fromisoformat(k) for k in keys if k != UNDATED]
-    cond = F.col(DAY).isin([F.lit(d) for d in dated]) if dated else F.lit(False)
-    if UNDATED in keys:
-        cond = cond | F.col(DAY).isNull()
-    return staged.where(cond).drop(DAY)
+from .common import EVENT_SOURCE_REPEATS, Inputs
 
+UNDATED = "undated"  # the batch of rows without a time
 
-def _stage_by_day(spark: SparkSession, df: DataFrame, col: str, path: str) -> DataFrame:
-    """The input written once per run into a fresh folder under `path`,
-    partitioned by day, so a day's batch reads only its folder."""
-    path = os.path.join(path, uuid.uuid4().hex[:12])
-    df.withColumn(DAY, F.to_date(col)).write.mode("errorifexists").partitionBy(DAY).parquet(path)
-    return spark.read.parquet(path)
 
+def day_contents(feed: DataFrame, time: str) -> dict[str, str]:
+    """Each day of the feed and what tells its content: one row for each calendar day reaches the driver."""
+    low_bits = F.xxhash64(*feed.columns).bitwiseAND(F.lit(0xFFFFFFFF))
+    days = feed.groupBy(F.to_date(time).alias("day")).agg(F.count(F.lit(1)).alias("rows"), F.sum(low_bits).alias("content")).collect()
+    return {r["day"].isoformat() if r["day"] else UNDATED: f"{r['rows']}-{r['content']}" for r in days}
 
-def _day_keys(staged: DataFrame) -> list[str]:
-    # One row per calendar day of the input: a short list, bounded by the span of history.
-    days = [r[0] for r in staged.select(DAY).distinct().collect()]
-    dated = sorted(d for d in days if d is not None)
-    return [_day_key(d) for d in dated] + ([UNDATED] if None in days else [])
 
+def rows_of_days(feed: DataFrame, time: str, days: list[str]) -> DataFrame:
+    """The rows of these days, with their batch. The span of the days reaches the scan, which skips what lies outside."""
+    dated = [dt.date.fromisoformat(d) for d in days if d != UNDATED]
+    chosen = F.lit(False)
+    if dated:
+        bound = lambda day: F.lit(day.isoformat()).cast("timestamp_ntz")
+        span = (F.col(time) >= bound(min(dated))) & (F.col(time) < bound(max(dated) + dt.timedelta(days=1)))
+        chosen = span & F.to_date(time).isin(dated)
+    if UNDATED in days:
+        chosen = chosen | F.col(time).isNull()
+    return feed.where(chosen).withColumn(BATCH, F.coalesce(F.to_date(time).cast("string"), F.lit(UNDATED)))
 
-def _content_keys(staged: DataFrame) -> list[str]:
-    """Day keys that also name the day's content, so a day that gains a late row is merged again."""
-    columns = [c for c in staged.columns if c != DAY]
-    days = staged.groupBy(DAY).agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).bitwiseAND(F.lit(0xFFFFFFFF)))).collect()
-    return [f"{_day_key(day)}:{rows}-{content}" for day, rows, content in sorted(days, key=lambda r: (r[0] is None, r[0] or dt.date.min))]
 
+def merge_days(feed: DataFrame, time: str, table: str, rows_for: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Store `rows_for(feed rows with their batch)` for all days that are new or changed; returns these days."""
+    spark, stored = feed.sparkSession, stored_batches(feed.sparkSession, table)
+    pending = {day: content for day, content in day_contents(feed, time).items() if stored.get(day, ("",))[0] != content}
+    if pending:
+        # A row without values stands for each day, so that days that give no rows are known as done.
+        contents = spark.createDataFrame(sorted(pending.items()), f"{BATCH} string, {CONTENT} string")
+        rows = rows_for(rows_of_days(feed, time, sorted(pending))).join(contents, BATCH)
+        write_batches(rows.unionByName(contents, allowMissingColumns=True), table)
+    return sorted(pending)
 
-def _groups(keys: list[str], size: int) -> list[list[str]]:
-    return [keys[i : i + size] for i in range(0, len(keys), size)]
-
-
-def merge_event_days(spark: SparkSession, root: str, store_path: str, staged: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Add the analytics events of the given received days into the ranked count store.
-
-    `staged` holds the events with their received day in column `_day`.
-    Days already merged are skipped; returns the days merged now.
-    """
-    users = Inputs(spark, root).users
-    return jobs.merge_user_ip_counts(
-        spark, store_path, list(keys), lambda pending: jobs.user_ip_count_delta(_rows_of(staged, pending), users)
-    )
 
+def incremental_user_ip_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per-user address counts, kept by received day; the result equals a full rebuild."""
+    inp = Inputs(spark, root)
+    table = os.path.join(work or work_dir(spark, "incremental_user_ip_counts"), "user_event_ip_counts")
+    tracks = inp.t.read("tracks", ["user_id", "context_ip", "context_traits_email", "received_at"])
+    merge_days(tracks, "received_at", table, lambda rows: activity.count_events_by_ip([rows] * EVENT_SOURCE_REPEATS, inp.users, [BATCH]))
+    return jobs.live_user_ip_counts(spark, table)
 
-def merge_purchase_days(spark: SparkSession, root: str, store_path: str, staged: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Insert the identified purchases of the given days that are not stored yet.
 
-    `staged` holds the purchase candidates of every feed with their day in
-    column `_day`; rows without a timestamp form the batch 'undated'.
-    """
-    inp = Inputs(spark, root)
-    return jobs.merge_purchases(
-        spark,
-        store_path,
-        list(keys),
-        lambda pending: purchases.resolve_purchases(_rows_of(staged, pending), inp.t.billing, inp.users).distinct(),
-    )
-
-
-def incremental_user_ip_counts(
-    spark: SparkSession, root: str, work: str | None = None, days_per_merge: int = REPLAY_DAYS_PER_MERGE
-) -> DataFrame:
-    """Replay the event history as daily batches by received date, merged in date order.
-
-    The history is split by received day in one pass; each merge then reads
-    only its days' partitions. The final table equals a full rebuild.
-    """
-    work = work or work_dir(spark, "incremental_user_ip_counts")
-    store_path = os.path.join(work, "user_event_ip_counts")
-    tracks = Inputs(spark, root).t.read("tracks", ["user_id", "context_ip", "context_traits_email", "received_at"])
-    staged = _stage_by_day(spark, tracks, "received_at", os.path.join(work, "_tracks_by_day"))
-    for group in _groups(_day_keys(staged), days_per_merge):
-        merge_event_days(spark, root, store_path, staged, group)
-    return jobs.live_user_ip_counts(spark, store_path)
-
-
-def purchase_ip_upsert(
-    spark: SparkSession, root: str, work: str | None = None, days_per_merge: int = REPLAY_DAYS_PER_MERGE
-) -> DataFrame:
-    """Merge each day's purchases of every feed into the stored table, inserting only new rows.
-
-    Days are merged in date order; the final table equals the full rebuild of
-    the purchase table.
-    """
-    work = work or work_dir(spark, "purchase_ip_upsert")
-    store_path = os.path.join(work, "user_purchase_ip")
+def purchase_ip_upsert(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The purchases of all feeds, kept by day, every row once; the result equals a full rebuild."""
     inp = Inputs(spark, root)
+    table = os.path.join(work or work_dir(spark, "purchase_ip_upsert"), "user_purchase_ip")
     candidates = purchases.purchase_candidates(inp.t.web_action, inp.t.web_step, [inp.t.ios, inp.t.android])
-    staged = _stage_by_day(spark, candidates, "timestamp", os.path.join(work, "_purchases_by_day"))
-    for group in _groups(_content_keys(staged), days_per_merge):
-        merge_purchase_days(spark, root, store_path, staged, group)
-    return jobs.live_purchases(spark, store_path)
+    by_day = lambda rows: purchases.resolve_purchases(rows, inp.t.billing, inp.users).withColumn(BATCH, F.coalesce(F.to_date("timestamp").cast("string"), F.lit(UNDATED))).distinct()
+    merge_days(candidates, "timestamp", table, by_day)
+    return jobs.live_purchases(spark, table)

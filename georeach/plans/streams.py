@@ -25,6 +25,7 @@ from ..session import work_dir
 from ..streaming import jobs
 from ..streaming.sources import stream_table
 from .common import DEFAULT_AREA, Inputs
+from .core import published
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -36,12 +37,11 @@ def _tracks(spark: SparkSession, root: str, stream_root: str | None, max_files:
 
 
 def _run_counts(spark, root, stream_root, max_files, work) -> str:
-    inp = Inputs(spark, root)
     store_path = os.path.join(work, "user_event_ip_counts")
-    q = jobs.maintain_user_ip_counts(
-        _tracks(spark, root, stream_root, max_files), inp.users, store_path, os.path.join(work, "_checkpoint_counts")
-    )
+    users = Inputs(spark, root).users.persist()  # read once, not for each micro-batch
+    q = jobs.maintain_user_ip_counts(_tracks(spark, root, stream_root, max_files), users, store_path, os.path.join(work, "_checkpoint_counts"))
     q.awaitTermination()
+    users.unpersist()
     return store_path
 
 
@@ -69,9 +69,9 @@ def streaming_user_event_ip_counts(
 def streaming_top_ip(
     spark: SparkSession, root: str, stream_root: str | None = None, max_files_per_trigger: int | None = None, work: str | None = None
 ) -> DataFrame:
-    """Each user's busiest address, read from the live count table the stream maintains."""
+    """Each user's busiest address over the counts that the stream maintains, published as table `live_user_top_ip`."""
     work = _work(spark, work, "streaming_top_ip")
-    return jobs.live_top_ip(spark, _run_counts(spark, root, stream_root, max_files_per_trigger, work))
+    return published(jobs.live_top_ip(spark, _run_counts(spark, root, stream_root, max_files_per_trigger, work)), "live_user_top_ip")
 
 
 def streaming_purchase_ip(
@@ -151,7 +151,7 @@ def streaming_member_audience(
     """Current members located in the region, over the live count and purchase tables.
 
     Both tables are maintained by their streams; the audience is a query over
-    their newest committed generations, so it is current whenever it is read.
+    all their batches, so it is current whenever it is read.
     """
     work = _work(spark, work, "streaming_member_audience")
     counts = _run_counts(spark, root, stream_root, max_files_per_trigger, work)

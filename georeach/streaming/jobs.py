@@ -2,36 +2,34 @@
 
 Two patterns are used:
 
-* Merge per micro-batch (`foreachBatch`). The micro-batch is a static
+* A folder per micro-batch (`foreachBatch`). The micro-batch is a static
   DataFrame, so the same batch operators as the full rebuild aggregate it,
-  and the result is merged into a generation store (`sources.store`) under
-  the key `batch-<id>`. Spark replays an unfinished micro-batch with the same
-  id and the same files after a restart, and the store skips a batch it has
-  already merged, so every row counts exactly once. State lives in the
-  store, not in the stream's state store, so it has no size limit beyond
-  the table itself.
+  and its own counts or rows are written as one batch (`sources.batches`).
+  Readers sum the batches. Spark replays an unfinished micro-batch with the
+  same id and the same files after a restart, and a batch that is stored is
+  not written again, so every row counts exactly once.
 * Native stateful aggregation with a watermark (`watermarked_zip_counts`),
   where late data past the allowance is meant to be dropped and each day is
   emitted once, final, to an append-only file sink.
 
 Static tables (accounts, billing identities, blocks) are joined inside each
-micro-batch or as stream-static joins; they are read once per micro-batch.
+micro-batch or as stream-static joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.ip import ipv4_to_long
-from ..operators import activity, incremental, purchases
+from ..operators import activity, purchases
 from ..operators.range_join import geolocate
-from ..sources import store
+from ..sources.batches import BATCH, CONTENT, read_batches, stored_batches, write_batches
 
-COUNTS_SCHEMA = "user_id string, ip string, ipv4 bigint, num_events bigint, num_events_rank int"
+COUNTS_SCHEMA = "user_id string, ip string, ipv4 bigint, num_events bigint"
 PURCHASES_SCHEMA = "user_id string, email string, timestamp timestamp_ntz, ip string, ipv4 bigint"
 ZIP_DAY_SCHEMA = "day date, postal_code string, events bigint"
 # The per-user counts are summed over two identical branches of the feed.
@@ -39,96 +37,64 @@ EVENT_SOURCE_REPEATS = 2
 
 
 def _start(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, name: str
+    stream: DataFrame, table: str, rows_of: Callable[[DataFrame], DataFrame], checkpoint: str, available_now: bool, name: str
 ) -> StreamingQuery:
+    """Store `rows_of(micro-batch)` as one batch of `table` for each micro-batch."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) not in stored_batches(batch.sparkSession, table):
+            write_batches(rows_of(batch).withColumns({BATCH: F.lit(str(batch_id)), CONTENT: F.lit("stream")}), table)
+
     writer = stream.writeStream.queryName(name).foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def user_ip_count_delta(events: DataFrame, users: DataFrame) -> DataFrame:
-    """(user_id, ip, ipv4, num_events) of one batch of analytics events, doubled as in the rebuild."""
-    return activity.count_events_by_ip([events] * EVENT_SOURCE_REPEATS, users)
-
-
-def merge_user_ip_counts(
-    spark: SparkSession, store_path: str, batches: str | Sequence[str], delta_for: Callable[[list[str]], DataFrame]
-) -> list[str]:
-    """Add the pending batches' counts into the ranked count store; re-rank touched users only.
-
-    `delta_for(pending)` gives the (user_id, ip, ipv4, num_events) counts of
-    exactly the batches not merged yet. Returns the keys merged.
-    """
-    empty = spark.createDataFrame([], COUNTS_SCHEMA)
-    cached: list[DataFrame] = []
-
-    def combine(live: DataFrame, pending: list[str]) -> DataFrame:
-        delta = delta_for(pending).persist()
-        cached.append(delta)
-        return incremental.add_user_ip_counts(live, delta)
-
-    try:
-        return store.merge(spark, store_path, batches, empty, combine)
-    finally:
-        for d in cached:
-            d.unpersist()
-
-
 def maintain_user_ip_counts(
-    events: DataFrame, users: DataFrame, store_path: str, checkpoint: str, available_now: bool = True
+    events: DataFrame, users: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-user, per-address ranked event counts current from an event stream."""
-    spark = events.sparkSession
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_user_ip_counts(spark, store_path, f"batch-{batch_id}", lambda _: user_ip_count_delta(batch, users))
-
-    return _start(events, apply, checkpoint, available_now, "user_event_ip_counts")
+    """Keep per-user, per-address event counts current from an event stream."""
+    counts = lambda batch: activity.count_events_by_ip([batch] * EVENT_SOURCE_REPEATS, users)
+    return _start(events, table, counts, checkpoint, available_now, "user_event_ip_counts")
 
 
-def live_user_ip_counts(spark: SparkSession, store_path: str) -> DataFrame:
-    return store.read_live(spark, store_path, spark.createDataFrame([], COUNTS_SCHEMA))
+def summed_user_ip_counts(spark: SparkSession, table: str) -> DataFrame:
+    """(user_id, ip, ipv4, num_events) over all batches of a count table."""
+    counts = read_batches(spark, table, COUNTS_SCHEMA).where(F.col("user_id").isNotNull())
+    return counts.groupBy("user_id", "ip", "ipv4").agg(F.sum("num_events").alias("num_events"))
 
 
-def live_top_ip(spark: SparkSession, store_path: str) -> DataFrame:
-    """Each user's busiest address in the newest committed count generation."""
-    return live_user_ip_counts(spark, store_path).where(F.col("num_events_rank") == 1).select(*activity.TOP_COLUMNS)
+def live_user_ip_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts over all batches, ranked per user."""
+    return activity.rank_user_ips(summed_user_ip_counts(spark, table)).select(*activity.COUNT_COLUMNS)
 
 
-def merge_purchases(
-    spark: SparkSession, store_path: str, batches: str | Sequence[str], rows_for: Callable[[list[str]], DataFrame]
-) -> list[str]:
-    """Insert the pending batches' distinct purchase rows that are not stored yet."""
-    empty = spark.createDataFrame([], PURCHASES_SCHEMA)
-    return store.merge(spark, store_path, batches, empty, lambda live, pending: incremental.insert_absent(live, rows_for(pending)))
+def live_top_ip(spark: SparkSession, table: str) -> DataFrame:
+    """Each user's busiest address over all batches."""
+    return activity.top_ip_per_user(summed_user_ip_counts(spark, table)).select(*activity.TOP_COLUMNS)
 
 
 def maintain_purchases(
     candidates: DataFrame,
     billing: DataFrame,
     users: DataFrame,
-    store_path: str,
+    table: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append newly seen purchases of identified users, never storing a row twice.
+    """Add the purchases of identified users as they arrive.
 
     `candidates` is the union of the purchase feeds' streams in the shape of
     `purchases.purchase_candidates`; identity recovery runs per micro-batch
     against the static billing and account tables.
     """
-    spark = candidates.sparkSession
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_purchases(
-            spark, store_path, f"batch-{batch_id}", lambda _: purchases.resolve_purchases(batch, billing, users).distinct()
-        )
+    rows = lambda batch: purchases.resolve_purchases(batch, billing, users).distinct()
+    return _start(candidates, table, rows, checkpoint, available_now, "user_purchase_ip")
 
-    return _start(candidates, apply, checkpoint, available_now, "user_purchase_ip")
 
-
-def live_purchases(spark: SparkSession, store_path: str) -> DataFrame:
-    return store.read_live(spark, store_path, spark.createDataFrame([], PURCHASES_SCHEMA))
+def live_purchases(spark: SparkSession, table: str) -> DataFrame:
+    """Every purchase once, in however many batches it arrived."""
+    return read_batches(spark, table, PURCHASES_SCHEMA).where(F.col("user_id").isNotNull()).distinct()
 
 
 def located_events(events: DataFrame, ip_location: DataFrame) -> DataFrame:
@@ -173,28 +139,15 @@ def daily_zip_delta(events: DataFrame, zoned_blocks: DataFrame) -> DataFrame:
 
 
 def maintain_daily_zip_counts(
-    events: DataFrame, ip_location: DataFrame, store_path: str, checkpoint: str, available_now: bool = True
+    events: DataFrame, ip_location: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Daily located event counts per ZIP by event time; late rows update their own day."""
-    spark = events.sparkSession
     zoned = ip_location.where(F.col("postal_code").isNotNull())
-    empty = spark.createDataFrame([], ZIP_DAY_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = daily_zip_delta(batch, zoned)
-        store.merge(
-            spark,
-            store_path,
-            f"batch-{batch_id}",
-            empty,
-            lambda live, _: incremental.add_counters(live, delta, ["day", "postal_code"], "events"),
-        )
-
-    return _start(events, apply, checkpoint, available_now, "daily_events_per_zip")
+    return _start(events, table, lambda batch: daily_zip_delta(batch, zoned), checkpoint, available_now, "daily_events_per_zip")
 
 
-def live_daily_zip_counts(spark: SparkSession, store_path: str) -> DataFrame:
-    return store.read_live(spark, store_path, spark.createDataFrame([], ZIP_DAY_SCHEMA))
+def live_daily_zip_counts(spark: SparkSession, table: str) -> DataFrame:
+    return read_batches(spark, table, ZIP_DAY_SCHEMA).groupBy("day", "postal_code").agg(F.sum("events").alias("events"))
 
 
 def event_instant(col: str = "timestamp"):

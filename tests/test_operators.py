@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from georeach.plans import incremental
 from georeach.operators import activity, audience, identity, purchases, sets, studies
 
 
@@ -95,14 +94,3 @@ def test_ipv6_addresses_of_one_user_spread_over_groups(spark):
     assert counts.select(activity.group_prefix(F.col("ip"))).distinct().count() > 100
     want = counts.withColumn("num_events_rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*activity.rank_order())))
     assert activity.rank_user_ips(counts).exceptAll(want).isEmpty()
-
-
-def test_a_day_with_a_late_purchase_gets_a_new_batch_key(spark):
-    # Made-up purchases.
-    day = dt.date(2024, 3, 1)
-    known = spark.createDataFrame([("u1", day), ("u2", None)], "user_id string, _day date")
-    late = known.unionByName(spark.createDataFrame([("u3", day)], known.schema))
-    before, after = incremental._content_keys(known), incremental._content_keys(late)
-    assert before == incremental._content_keys(known)
-    assert before[0] != after[0] and before[1] == after[1]
-    assert sorted(r.user_id for r in incremental._rows_of(late, after[:1]).collect()) == ["u1", "u3"]

@@ -1,6 +1,6 @@
 """Streaming and incremental jobs: final tables against independent DuckDB
 statements, restarts from a checkpoint over feeds split into many files,
-and the merge ledger that makes re-applied batches harmless."""
+and days that change after they were merged."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from georeach.plans import core, incremental, streams, streams_sql as sql
-from georeach.sources import store
+from georeach.sources import batches
 from georeach.streaming import jobs
 
 from conftest import assert_same_rows, data_dir, duckdb_rows
@@ -117,66 +117,54 @@ def test_watermarked_counts_never_exceed_the_full_counts(spark, split_feeds, tmp
     assert all(r["events"] <= exact[(r["day"], r["postal_code"])] for r in rows)
 
 
-@pytest.mark.parametrize("name", ["incremental_user_ip_counts", "purchase_ip_upsert"])
+@pytest.mark.parametrize("name, table", [("incremental_user_ip_counts", "user_event_ip_counts"), ("purchase_ip_upsert", "user_purchase_ip")])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_daily_replay_equals_rebuild_and_rerun_changes_nothing(spark, tmp_path, name, folder):
+def test_daily_tables_equal_a_rebuild_and_a_rerun_writes_nothing(spark, tmp_path, name, table, folder):
     root = data_dir(folder)
     fn = getattr(incremental, name)
     statement = getattr(sql, name.upper() + "_SQL")
-    work = str(tmp_path)
-    assert_same_rows(fn(spark, root, work=work), duckdb_rows(root, statement))
-    gen = store.live_generation(spark, os.path.join(work, "user_event_ip_counts" if "counts" in name else "user_purchase_ip"))
-    assert_same_rows(fn(spark, root, work=work), duckdb_rows(root, statement))
-    assert store.live_generation(
-        spark, os.path.join(work, "user_event_ip_counts" if "counts" in name else "user_purchase_ip")
-    ) == gen
+    for _ in range(2):
+        assert_same_rows(fn(spark, root, work=str(tmp_path)), duckdb_rows(root, statement))
+        assert len(os.listdir(tmp_path / table)) == 1
 
 
-def test_one_merge_per_day_equals_rebuild_on_small_odd_input(spark, tmp_path):
+def test_days_that_gain_events_are_counted_anew_and_others_are_not_written(spark, tmp_path):
     # Made-up accounts and events for the test: a shared email, an event
-    # without id or email, a repeated row, a NULL and a malformed address,
-    # spread over four received days.
-    root = str(tmp_path / "tables")
-    users = spark.createDataFrame(
-        [("u1", "a@x.test"), ("u2", "b@x.test"), ("u3", "b@x.test"), ("u4", None)], "user_id string, email string"
-    )
+    # without id or email, a repeated row, a NULL and a malformed address.
+    root, work = str(tmp_path / "tables"), tmp_path / "work"
+    users = [("u1", "a@x.test"), ("u2", "b@x.test"), ("u3", "b@x.test"), ("u4", None)]
+    spark.createDataFrame(users, "user_id string, email string").write.parquet(f"{root}/users_raw.parquet")
     t = dt.datetime
-    events = spark.createDataFrame(
-        [
-            ("u1", "10.0.0.1", None, t(2024, 1, 1, 9)),
-            ("u1", "10.0.0.1", None, t(2024, 1, 1, 9)),
-            (None, "10.0.0.2", "b@x.test", t(2024, 1, 2, 23, 59)),
-            (None, "10.0.0.3", None, t(2024, 1, 2)),
-            ("u4", None, None, t(2024, 1, 3)),
-            ("u1", "10.0.0.01", "a@x.test", t(2024, 1, 4)),
-            ("u2", "10.0.0.2", None, t(2024, 1, 4)),
-        ],
-        "user_id string, context_ip string, context_traits_email string, received_at timestamp_ntz",
-    )
-    users.write.parquet(os.path.join(root, "users_raw.parquet"))
-    events.write.parquet(os.path.join(root, "tracks.parquet"))
-    per_day = incremental.incremental_user_ip_counts(spark, root, work=str(tmp_path / "w1"), days_per_merge=1)
-    assert store.live_generation(spark, str(tmp_path / "w1" / "user_event_ip_counts")) == 3
-    want = [tuple(r) for r in core.user_event_ip_counts(spark, root).collect()]
-    assert sorted(map(tuple, per_day.collect()), key=str) == sorted(want, key=str)
-
-
-def test_store_skips_merged_batches_and_ignores_uncommitted_generations(spark, tmp_path):
-    path = str(tmp_path / "store")
-    empty = spark.createDataFrame([], "k string, n bigint")
-    batch = spark.createDataFrame([("a", 1)], "k string, n bigint")
-
-    def add(live, pending):
-        return live.unionByName(batch).groupBy("k").agg(F.sum("n").alias("n"))
-
-    assert store.merge(spark, path, "day-1", empty, add) == ["day-1"]
-    assert store.merge(spark, path, "day-1", empty, add) == []
-    assert store.merge(spark, path, ["day-1", "day-2"], empty, add) == ["day-2"]
-    # A merge that stopped before its commit leaves a folder readers ignore.
-    batch.write.parquet(os.path.join(path, "g=000000000002"))
-    assert store.live_generation(spark, path) == 1
-    assert store.read_live(spark, path, empty).collect()[0]["n"] == 2
-    assert store.merged_batches(spark, path) == {"day-1", "day-2"}
+    first = [
+        ("u1", "10.0.0.1", None, t(2024, 1, 1, 9)),
+        ("u1", "10.0.0.1", None, t(2024, 1, 1, 9)),
+        (None, "10.0.0.2", "b@x.test", t(2024, 1, 2, 23, 59)),
+        (None, "10.0.0.3", None, t(2024, 1, 3)),
+        ("u4", None, None, None),
+    ]
+    later = [("u1", "10.0.0.01", "a@x.test", t(2024, 1, 2)), ("u2", "10.0.0.2", None, t(2024, 1, 2)), ("u2", "10.0.0.2", None, t(2024, 1, 4))]
+    expected = [{"2024-01-01", "2024-01-02", "2024-01-03", "undated"}, {"2024-01-02", "2024-01-04"}, set()]
+    for events, days in zip((first, later, []), expected, strict=True):
+        frame = spark.createDataFrame(events, "user_id string, context_ip string, context_traits_email string, received_at timestamp_ntz")
+        frame.coalesce(1).write.mode("append").parquet(f"{root}/tracks.parquet")
+        before = set(os.listdir(work / "user_event_ip_counts")) if work.exists() else set()
+        got = incremental.incremental_user_ip_counts(spark, root, work=str(work)).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, core.user_event_ip_counts(spark, root).collect()), key=str)
+        new = set(os.listdir(work / "user_event_ip_counts")) - before
+        assert {d.partition("=")[2] for run in new for d in os.listdir(work / "user_event_ip_counts" / run) if "=" in d} == days
+
+
+def test_batches_of_a_stopped_run_do_not_count(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = lambda *r: spark.createDataFrame(r, "n int, batch string, content string")
+    assert batches.read_batches(spark, table, "n int").count() == 0
+    batches.write_batches(rows((1, "a", "x"), (2, "b", "x")), table)
+    batches.write_batches(rows((3, "b", "y")), table)
+    (stopped,) = [run for run in os.listdir(table) if os.path.isdir(f"{table}/{run}/batch=b/content=y")]
+    assert sorted(r.n for r in batches.read_batches(spark, table, "n int").collect()) == [1, 3]
+    os.unlink(f"{table}/{stopped}/_SUCCESS")
+    assert sorted(r.n for r in batches.read_batches(spark, table, "n int").collect()) == [1, 2]
+    assert {k: v[0] for k, v in batches.stored_batches(spark, table).items()} == {"a": "x", "b": "x"}
 
 
 def test_watermarked_counts_hold_every_event_in_time(spark, tmp_path):
