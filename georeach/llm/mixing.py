@@ -12,6 +12,7 @@ probability: weight over tokens.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,7 +49,8 @@ def topic_of(text: Column) -> Column:
 def shares(groups: dict[str, float], power: float) -> dict[str, float]:
     """Target shares of groups with these token totals; they sum to one."""
     raised = {g: n**power for g, n in groups.items()}
-    return {g: n / sum(raised.values()) for g, n in raised.items()}
+    total = sum(raised.values()) or 1.0
+    return {g: n / total for g, n in raised.items()}
 
 
 def level(parts: Iterable[tuple[float, float]], goal: float) -> float:
@@ -66,9 +68,11 @@ def level(parts: Iterable[tuple[float, float]], goal: float) -> float:
     return factor
 
 
-def rake(cells: DataFrame, exponents: dict[str, float], keep: float) -> DataFrame:
+def rake(cells: DataFrame, exponents: dict[str, float], keep: float, weights: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """`cells` (source, lang, topic, tokens) with each cell's calibrated `probability`.
 
+    `weights` gives all groups of a dimension their target weights. Other
+    dimensions follow their exponents.
     There may be very many sources, so their factors are found in Spark: each
     round is one aggregate over the cells. Languages and topics are few; their
     factors, and histograms of the sources' factors by both, are all that the
@@ -78,20 +82,22 @@ def rake(cells: DataFrame, exponents: dict[str, float], keep: float) -> DataFram
     total = sum(by_pair.values())
     if not total:
         return cells.withColumn("probability", F.lit(0.0))
-    dims = ("lang", "topic")
+    dims, weights = ("lang", "topic"), weights or {}
     targets = []
     for i, dim in enumerate(dims):
         groups: dict[str, float] = {}
         for pair, n in by_pair.items():
             groups[pair[i]] = groups.get(pair[i], 0) + n
-        wanted = shares(groups, exponents[dim])
+        wanted = shares({g: weights[dim][g] for g in groups}, 1) if dim in weights else shares(groups, exponents[dim])
         more = level([(n, wanted[g]) for g, n in groups.items()], total * keep)
         targets.append({g: min(n, more * wanted[g]) for g, n in groups.items()})
 
     step = lambda c: F.floor(F.log2(c) * STEPS).alias("step")
-    raised = lambda n: F.pow(n, F.lit(exponents["source"]))
+    given = weights.get("source")
+    named = F.create_map(*[F.lit(x) for g, w in given.items() for x in (g, float(w))]) if given else None
+    raised = lambda n: F.pow(n, F.lit(exponents["source"])) if named is None else named[F.col("source")]
     sources = cells.groupBy("source").agg(F.sum("tokens").alias("n"))
-    sizes = sources.groupBy(step(F.col("n"))).agg(F.sum("n").alias("n"), F.sum(raised(F.col("n"))).alias("raised")).collect()
+    sizes = sources.withColumn("raised", raised(F.col("n"))).groupBy(step(F.col("n")), F.floor(F.log2("raised") * STEPS)).agg(F.sum("n").alias("n"), F.sum("raised").alias("raised")).collect()
     more = level([(r["n"], r["raised"]) for r in sizes], total * keep)
     per_source = Window.partitionBy("source")
     in_source = F.sum("tokens").over(per_source)
@@ -129,38 +135,48 @@ def rake(cells: DataFrame, exponents: dict[str, float], keep: float) -> DataFram
             for r in now:
                 parts[r[dim]].append((r["n"], r["asked"] * factors[1 - i][r[dims[1 - i]]]))
             factors[i] = {g: min(max(level(p, targets[i][g]), 1 / LARGEST), LARGEST) for g, p in parts.items()}
+    else:
+        warnings.warn(f"no sample meets all targets; languages and topics miss theirs by {gap / total:.1%} of all tokens", stacklevel=2)
     return scaled.select(*cells.columns, "probability")
 
 
-def mixed(docs: DataFrame, exponents: dict[str, float] = EXPONENTS, keep: float = KEEP, seed: int = 0) -> DataFrame:
+def mixed(
+    docs: DataFrame, exponents: dict[str, float] = EXPONENTS, keep: float = KEEP, seed: int = 0, weights: dict[str, dict[str | None, float]] | None = None
+) -> DataFrame:
     """A sample of `docs` whose expected tokens by source, language and topic meet the targets.
 
-    Adds mix_topic, mix_tokens and mix_probability. Null sources and languages
-    form groups of their own. Documents without tokens fall out. The draw
-    depends on the document and the seed alone, so a rerun gives the same sample
-    and equal rows share their fate.
+    `weights` sets target weights by name, for example {"lang": {"en": 3, "de": 1}};
+    groups that it leaves out fall out, and `keep` is a share of the rest. Dimensions without weights keep their
+    natural shares, evened out by their exponents. Targets that no sample can meet together are
+    missed with a warning.
+
+    Adds mix_topic, mix_tokens and mix_probability, instead of columns of these
+    names. Null sources and languages form groups of their own. Documents
+    without tokens fall out. The draw depends on the document and the seed
+    alone, so a rerun gives the same sample and equal rows share their fate.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    added = ("mix_topic", "mix_tokens", "mix_probability")
+    kept = [c for c in docs.columns if c not in added]
+    name = lambda g: "" if g is None else f"={g}"
     group = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))
-    described = docs.withColumns(
-        {
-            "_source": group(F.col("source")),
-            "_lang": group(F.col("lang")),
-            "mix_topic": topic_of(text),
-            "mix_tokens": F.size(F.array_remove(F.split(text, r"\s"), "")).cast("long"),
-        }
-    )
-    cells = described.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("mix_topic").alias("topic"))
-    cells = saved(cells.agg(F.sum("mix_tokens").alias("tokens")).where("tokens > 0"), "mix-cells")
-    chance = rake(cells, exponents, keep).select(
-        F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("mix_topic"), F.col("probability").alias("mix_probability")
+    text = F.coalesce("text", F.lit(""))
+    described = docs.select(
+        F.struct(*kept).alias("doc"),
+        group(F.col("source")).alias("source"),
+        group(F.col("lang")).alias("lang"),
+        topic_of(text).alias("topic"),
+        F.size(F.array_remove(F.split(text, r"\s"), "")).cast("long").alias("tokens"),
     )
-    chance = broadcast_upto(saved(chance, "mix-probabilities"), BROADCAST_CELLS)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 52)) / float(1 << 52)
+    by_group = {dim: {g if dim == "topic" else name(g): w for g, w in given.items() if w > 0} for dim, given in (weights or {}).items()}
+    for dim, given in by_group.items():
+        described = described.where(F.col(dim).isin(*given))
+    cells = saved(described.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mix-cells")
+    chance = broadcast_upto(saved(rake(cells, exponents, keep, by_group).drop("tokens"), "mix-probabilities"), BROADCAST_CELLS)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc.doc_id", F.coalesce("doc.text", F.lit(""))), F.lit(1 << 52)) / float(1 << 52)
     return (
-        described.join(chance, ["_source", "_lang", "mix_topic"])
-        .where((F.col("mix_tokens") > 0) & (draw < F.col("mix_probability")))
-        .select(*docs.columns, "mix_topic", "mix_tokens", "mix_probability")
+        described.join(chance, ["source", "lang", "topic"])
+        .where((F.col("tokens") > 0) & (draw < F.col("probability")))
+        .select("doc.*", F.col("topic").alias("mix_topic"), F.col("tokens").alias("mix_tokens"), F.col("probability").alias("mix_probability"))
     )
 
 

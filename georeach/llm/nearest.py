@@ -12,6 +12,8 @@ each, so neither side is ever held whole.
 
 from __future__ import annotations
 
+import operator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,30 +24,30 @@ from .words import saved, table
 K = 20
 QUERY_EVERY = 20
 SCALE = 64
-LARGEST = 1e6  # components are held within +-1e6, so that sums stay exact
+EXACT = 1 << 53  # sums of doubles are exact up to here
+LONG = (1 << 63) - 1
 LEVELS = (4, 16)  # segments, coarse to fine
 QUERY_BLOCK, VECTOR_BLOCK = 2048, 8192
 STEP = 256  # queries compared at a time within a task
 
 
 def quantized(vectors: DataFrame) -> DataFrame:
-    """(vec_id, v) with v = floor(64 x) of each component.
+    """(vec_id, v) with v = floor(64 x) of each component, held within the range of a long.
 
     Vectors that are null or hold null or non-finite components, and rows
     without an id, take no part. Of rows that repeat an id the smallest vector counts.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)))
-    held = lambda c: F.greatest(F.least(c.cast("double") * SCALE, F.lit(LARGEST)), F.lit(-LARGEST))
     good = vectors.where(F.col("vec_id").isNotNull() & x.isNotNull() & finite)
-    return good.select("vec_id", F.transform(x, lambda c: F.floor(held(c)).cast("int")).alias("v")).groupBy("vec_id").agg(F.min("v").alias("v"))
+    return good.select("vec_id", F.transform(x, lambda c: F.floor(c.cast("double") * SCALE)).alias("v")).groupBy("vec_id").agg(F.min("v").alias("v"))
 
 
 def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """A list column as rows of doubles; shorter vectors count as filled up with zeros."""
+    """A list column as rows of numbers; shorter vectors count as filled up with zeros."""
     lists = column.combine_chunks()
     lengths = np.diff(lists.offsets.to_numpy())
-    out = np.zeros((len(lengths), width))
+    out = np.zeros((len(lengths), width), np.int64)
     out[np.arange(width) < lengths[:, None]] = lists.flatten().to_numpy()
     return out
 
@@ -60,7 +62,11 @@ def statistics(x: np.ndarray, segments: int) -> np.ndarray:
 def best_of_block(q_ids: np.ndarray, q: np.ndarray, v_ids: np.ndarray, v: np.ndarray, k: int) -> list[tuple]:
     """(query, vector, score) of each query's k best vectors in a block; ties go to the smaller id."""
     order = np.argsort(v_ids)
-    v_ids, v = v_ids[order], v[order]
+    v_ids, whole_q, whole_v = v_ids[order], q, v[order]
+    q, v = q.astype(float), whole_v.astype(float)
+    # No product of doubles is farther from the true one than this share of the vectors' lengths.
+    rounding = 2.0**-50 * q.shape[1] * np.sqrt((q * q).sum(axis=1)) * np.sqrt((v * v).sum(axis=1)).max(initial=0)
+    exact = np.abs(q).max(initial=0) * np.abs(v).max(initial=0) * q.shape[1] < EXACT
     stats = [(statistics(q, s), statistics(v, s)) for s in LEVELS]
     out = []
     for at in range(0, len(q), STEP):
@@ -71,7 +77,7 @@ def best_of_block(q_ids: np.ndarray, q: np.ndarray, v_ids: np.ndarray, v: np.nda
         first = min(k + 1, len(v))
         likely = np.argpartition(-bound, first - 1, axis=1)[:, :first]
         floor = np.einsum("qd,qkd->qk", rows, v[likely]).min(axis=1, keepdims=True) if first == k + 1 else np.full((len(rows), 1), -np.inf)
-        slack = 1e-6 + 1e-9 * np.abs(floor)
+        slack = 1e-6 + 1e-9 * np.abs(floor) + (0 if exact else 2 * rounding[at : at + STEP, None])
         alive = np.flatnonzero((bound >= floor - slack).any(axis=0))
         for fine_q, fine_v in stats[1:]:
             fits = fine_q[at : at + STEP] @ fine_v[alive].T >= floor - slack
@@ -83,6 +89,14 @@ def best_of_block(q_ids: np.ndarray, q: np.ndarray, v_ids: np.ndarray, v: np.nda
             continue
         worst = np.partition(scores, -n, axis=1)[:, -n]
         for i, (row, least) in enumerate(zip(scores, worst, strict=True)):
+            if not exact:
+                # Whatever may be among the best is compared by exact products.
+                near = np.flatnonzero(np.isfinite(row) & (row >= least - 2 * rounding[at + i]))
+                products = [sum(map(operator.mul, whole_q[at + i].tolist(), whole_v[alive[j]].tolist())) for j in near]
+                best = sorted(range(len(near)), key=lambda j: (-products[j], near[j]))[:n]
+                held = [max(-LONG, min(LONG, products[j])) for j in best]
+                out.append((np.full(len(best), ids[i]), v_ids[alive[near[best]]], np.array(held, np.int64)))
+                continue
             above = np.flatnonzero(row > least)
             best = np.concatenate([above, np.flatnonzero(row == least)[: n - len(above)]])
             best = best[np.isfinite(row[best])]
@@ -91,7 +105,10 @@ def best_of_block(q_ids: np.ndarray, q: np.ndarray, v_ids: np.ndarray, v: np.nda
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's k largest inner products with other vectors."""
+    """(query_id, rank, vec_id, score): each query's k largest inner products with other vectors.
+
+    Scores are exact; those beyond the range of a long are given as the largest long.
+    """
     width = vectors.agg(F.max(F.size("v"))).first()[0] or 1
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
     vector_blocks = -(-vectors.count() // VECTOR_BLOCK) or 1

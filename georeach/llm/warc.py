@@ -1,8 +1,8 @@
 """Web archives (WARC) without repeated payloads.
 
-Headers are shuffled by payload digest; the first capture of a payload becomes
-a response record, and the others are joined to it and become revisit records
-that refer to it and carry no payload. The archives are written anew with
+Headers are shuffled by payload digest, never the payloads themselves; the
+first capture of a payload becomes a response record, and the others are joined
+to it and become revisit records that refer to it and carry no payload. The archives are written anew with
 fresh headers by Spark's text writer, whose line separator is the blank lines
 that end a WARC record, and are read back by content length.
 """
@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .words import table
+from .words import broadcast_upto, saved, table
 
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 5_000  # keeps a file small enough for one task to read
+FILE_BYTES = 32 << 20  # of payload in a file, on average; one task reads a file
+BROADCAST_DIGESTS = 500_000  # of repeated payloads, some 100 bytes each; beyond it the join is left to Spark
 FIELDS = "page_id long, record_type string, payload_digest string, payload_bytes long"
 
 
@@ -35,17 +36,26 @@ def digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def resolved(pages: DataFrame) -> DataFrame:
-    """`pages` (page_id, url, payload) with payload_digest, first_id and first_url of the first capture."""
+def resolved(pages: DataFrame) -> tuple[DataFrame, int]:
+    """`pages` (page_id, url, payload) with payload_digest, first_id and first_url of the first capture, and the mean payload size."""
     known = pages.withColumn("payload_digest", digest(F.col("payload")))
-    first = known.groupBy("payload_digest").agg(F.min(F.struct(F.col("page_id").isNull(), "page_id", "url")).alias("first"))
-    return known.join(first, "payload_digest").select(
-        "page_id", "url", "payload", "payload_digest", F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url")
+    header = F.struct(F.col("page_id").isNull(), "page_id", "url")
+    size = F.octet_length("payload").cast("long")
+    captures = known.groupBy("payload_digest").agg(F.min(header).alias("first"), F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes"))
+    captures = saved(captures, "payload-digests")
+    total = captures.agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n")).first()
+    # Payloads seen once are their own first capture, so only the others are looked up.
+    repeated = broadcast_upto(captures.where("n > 1").select("payload_digest", "first"), BROADCAST_DIGESTS)
+    first = lambda c: F.when(F.col("first").isNull(), F.col(c)).otherwise(F.col(f"first.{c}"))
+    found = known.join(repeated, "payload_digest", "left").select(
+        "page_id", "url", "payload", "payload_digest", first("page_id").alias("first_id"), first("url").alias("first_url")
     )
+    return found, (total["bytes"] or 0) // (total["n"] or 1)
 
 
 def write_archives(pages: DataFrame, path: str, date: str) -> None:
-    """Write one record per row of `resolved` pages to gzipped WARC files in the new folder `path`."""
+    """Write one record per row of `pages` (page_id, url, payload) to gzipped WARC files in the new folder `path`."""
+    pages, mean_bytes = resolved(pages)
     is_first = F.col("page_id").eqNullSafe(F.col("first_id"))
     record_id = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("none")), F.lit(">"))
     uri = lambda c: F.regexp_replace(F.coalesce(c, F.lit("")), r"\s", "%20")
@@ -71,7 +81,7 @@ def write_archives(pages: DataFrame, path: str, date: str) -> None:
         block,
     )
     writer = pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    writer.option("maxRecordsPerFile", FILE_BYTES // (mean_bytes + 1024) + 1).text(path)
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -122,7 +132,7 @@ def archived_pages(spark: SparkSession, root: str, date: str = "2025-01-01T00:00
     """
     pages = table(spark, root, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     path = work_dir(spark, "archives")
-    write_archives(resolved(pages), path, date)
+    write_archives(pages, path, date)
     stored = read_archives(spark, path)
     responses = stored.where("record_type = 'response'").groupBy("payload_digest").agg(
         F.min("page_id").alias("response_id"), F.max("payload_bytes").alias("bytes")

@@ -11,6 +11,7 @@ import random
 import time
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -35,6 +36,19 @@ def test_top_k_equals_brute_force_with_ties_and_bad_vectors(spark, tables):
     assert in_order(nearest.similar_vectors(spark, root).collect()) == in_order(want)
 
 
+def test_large_components_score_exactly(spark, tables):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(np.float32(x)) for x in rng.normal(0, 10.0 ** rng.integers(0, 7), 9)]) for i in range(200)]
+    rows += [(i, [*rows[0][1][:8], rows[0][1][8] + 1 / 64]) for i in range(200, 240)]
+    good = {i: [int(np.floor(64 * float(np.float32(x)))) for x in v] for i, v in rows}
+    want = []
+    for q in (i for i in good if i % 20 == 0):
+        scores = sorted((-sum(a * b for a, b in zip(good[q], v, strict=True)), i) for i, v in good.items() if i != q)[:20]
+        want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores)]
+    root = tables(embeddings=(rows, "vec_id long, embedding array<float>"))
+    assert in_order(nearest.similar_vectors(spark, root).collect()) == in_order(want)
+
+
 def test_top_k_of_few_or_no_vectors(spark):
     few = nearest.quantized(spark.createDataFrame([(0, [1.0]), (1, [0.5])], "vec_id long, embedding array<float>"))
     assert [tuple(r) for r in nearest.top_k(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 2048)]
@@ -218,3 +232,24 @@ def test_mixing_gives_what_small_groups_lack_to_the_others(spark):
         lacking += (target > have).sum()
         assert (kept >= np.minimum(target, have) - 0.005 * total).all()
     assert lacking >= 3
+
+
+def test_mixing_to_given_weights_and_of_its_own_output(spark):
+    rows = [(i, "w " * 10, lang, "a" if i % 2 else "b", "kept") for i, lang in enumerate((["en"] * 6 + ["de"] * 3 + ["fr"]) * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, tokens string")
+    weights = {"lang": {"en": 1, "de": 1}, "source": {"a": 3, "b": 1}}
+    sample = mixing.mixed(docs, keep=0.4, weights=weights)
+    for dim, given in weights.items():
+        got = dict(sample.groupBy(dim).count().collect())
+        assert got.keys() == given.keys()
+        for g, w in given.items():
+            assert abs(got[g] / sum(got.values()) - w / sum(given.values())) < 0.06
+    again = mixing.mixed(sample, weights={"lang": {"en": 1}})
+    assert again.columns == sample.columns and {r[0] for r in again.select("tokens").distinct().collect()} == {"kept"}
+    assert [r[0] for r in again.select("lang").distinct().collect()] == ["en"]
+
+
+def test_mixing_warns_of_targets_that_exclude_each_other(spark):
+    cells = spark.createDataFrame([("a", "en", "x", 100), ("b", "de", "x", 100)], "source string, lang string, topic string, tokens long")
+    with pytest.warns(UserWarning, match="miss theirs"):
+        mixing.rake(cells, mixing.EXPONENTS, 0.5, {"source": {"a": 9, "b": 1}, "lang": {"en": 1, "de": 9}})
