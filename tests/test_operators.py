@@ -3,8 +3,6 @@ NULL addresses and ZIPs, shared emails, quoted and encoded URL emails."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

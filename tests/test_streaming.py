@@ -10,7 +10,6 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from georeach.plans import core, incremental, streams, streams_sql as sql
 from georeach.sources import batches
