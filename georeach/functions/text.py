@@ -66,3 +66,10 @@ def url_param_email(url: Column | str, param: str = "userEmail") -> Column:
     """
     stripped = F.btrim(url_param_decoded(url, param), F.lit('"'))
     return F.when(stripped != "", stripped)
+
+
+def inbox(email: Column | str) -> Column:
+    """The mailbox that an address names: white space around it dropped, A-Z lowered; NULL if nothing is left."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    name = F.btrim(F.translate(_col(email), upper, lower), F.lit(" \t\r\n"))
+    return F.when(name != "", name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ip import cidr_last, cidr_start, has_host_bits, is_valid_cidr, long_to_ipv4
@@ -123,3 +123,22 @@ def overlap_pairs(ip_loc: DataFrame) -> DataFrame:
         & ((F.col(LAST) > F.col("last_b")) | ((F.col(LAST) == F.col("last_b")) & (F.col("network_a") < F.col("network_b"))))
     )
     return matched.where(a_first).select("network_a", "network_b", "postal_a", "postal_b")
+
+
+# Leading bits that part the address space where covered addresses are counted; wider blocks are cut.
+COVER_BITS = 12
+
+
+def covered_addresses(ranges: DataFrame, group: str) -> DataFrame:
+    """(group, addresses): how many addresses the blocks of each group cover, each once even where blocks overlap."""
+    low = 32 - COVER_BITS
+    part = F.explode(F.sequence(F.shiftright("network_start_integer", low), F.shiftright("network_last_integer", low)))
+    cut = ranges.withColumn("_part", part).select(
+        group,
+        "_part",
+        F.greatest("network_start_integer", F.shiftleft("_part", low)).alias("start"),
+        F.least("network_last_integer", F.shiftleft(F.col("_part") + 1, low) - 1).alias("last"),
+    ).distinct()
+    earlier = Window.partitionBy(group, "_part").orderBy("start", "last").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("last") - F.greatest(F.col("start") - 1, F.coalesce(F.max("last").over(earlier), F.lit(-1)))
+    return cut.select(group, F.greatest(new, F.lit(0)).alias("new")).groupBy(group).agg(F.sum("new").alias("addresses"))

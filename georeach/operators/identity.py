@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import url_param_email
+from ..functions.text import inbox, url_param_email
 
 _MATCH = "_matched_user_id"
 _KEY = "_identity_email"
@@ -59,3 +59,14 @@ def resolve_user_ids_from_url(
     """Fill a missing user id from the identity whose email is the URL's `param` value."""
     with_key = events.withColumn("_url_email", url_param_email(url_col, param))
     return resolve_user_ids(with_key, identities, "_url_email", id_col).drop("_url_email")
+
+
+def recovered_by_inbox(messages: DataFrame, exact: DataFrame, identities: DataFrame) -> DataFrame:
+    """(feed, message_id, user_id): users whose email differs from a message's only in case or surrounding space.
+
+    `messages` has feed, message_id and email. Those whose email is one of
+    `exact` are identified already and left out, as are messages without an email.
+    """
+    unknown = messages.where(inbox("email").isNotNull()).distinct().join(exact.select("email").distinct(), "email", "left_anti")
+    known = identities.where(F.col("user_id").isNotNull()).select(inbox("email").alias("inbox"), "user_id").where(F.col("inbox").isNotNull()).distinct()
+    return unknown.withColumn("inbox", inbox("email")).join(known, "inbox").select("feed", "message_id", "user_id").distinct()

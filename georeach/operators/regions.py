@@ -51,10 +51,15 @@ def metro_zipcodes(zips: DataFrame, cities: DataFrame, area: str | None = None,
     return fixed.select(F.col("Zipcode").alias("postal_code"), "City", "State").distinct()
 
 
+def region_zipcodes(zips: DataFrame, cities: DataFrame) -> DataFrame:
+    """The ZIP lookups of all regions as distinct (area, postal_code, City, State)."""
+    picked = zip_candidates(zips).join(cities.select("area", "State", "City").distinct(), ["State", "City"], "inner")
+    return picked.select("area", pad_postal_code("Zipcode").alias("postal_code"), "City", "State").distinct()
+
+
 def metro_zipcodes_by_area(zips: DataFrame, cities: DataFrame) -> DataFrame:
     """Distinct (area, postal_code) of every region in the city list at once."""
-    picked = zip_candidates(zips).join(cities.select("area", "State", "City").distinct(), ["State", "City"], "inner")
-    return picked.select("area", pad_postal_code("Zipcode").alias("postal_code")).distinct()
+    return region_zipcodes(zips, cities).select("area", "postal_code").distinct()
 
 
 def areas(cities: DataFrame) -> DataFrame:

@@ -30,14 +30,16 @@ class Inputs:
     `user_top_ip`, `user_purchase_ip`) are read from the live catalog tables
     that `refresh_user_ip_tables` publishes instead of being recomputed from
     the raw feeds, as a scheduled refresh followed by many questions would
-    run them.
+    run them. `published_locations=True` does the same for the range table and
+    the region lookups of `refresh_location_tables`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, published: bool = False):
+    def __init__(self, spark: SparkSession, root: str, published: bool = False, published_locations: bool = False):
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root)
         self.published = published
+        self.published_locations = published_locations
 
     @cached_property
     def tracks(self) -> DataFrame:
@@ -49,6 +51,8 @@ class Inputs:
 
     @cached_property
     def ip_location(self) -> DataFrame:
+        if self.published_locations:
+            return self.spark.table("ip_location")
         return blocks.ip_location(self.t.ip_blocks)
 
     @cached_property
@@ -99,6 +103,8 @@ class Inputs:
         return audience.active_members(self.t.subscriptions, DEFAULT_AS_OF)
 
     def metro_zipcodes(self, area: str = DEFAULT_AREA) -> DataFrame:
+        if self.published_locations:
+            return self.spark.table("region_zipcodes").where(F.col("area") == area).select(*regions.LOOKUP_COLUMNS)
         return regions.metro_zipcodes(self.t.zip_source, self.t.metro_cities, area)
 
     def region_blocks(self, area: str = DEFAULT_AREA) -> DataFrame:
@@ -106,6 +112,8 @@ class Inputs:
 
     @cached_property
     def zips_by_area(self) -> DataFrame:
+        if self.published_locations:
+            return self.spark.table("region_zipcodes").select("area", "postal_code").distinct()
         return regions.metro_zipcodes_by_area(self.t.zip_source, self.t.metro_cities)
 
     @cached_property

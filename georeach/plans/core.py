@@ -118,13 +118,16 @@ def signup_majority(spark: SparkSession, root: str, published: bool = False) ->
     return studies.signup_majority(counts, inp.t.signups)
 
 
-def member_emails(spark: SparkSession, root: str, area: str = DEFAULT_AREA, published: bool = False) -> DataFrame:
+def member_emails(
+    spark: SparkSession, root: str, area: str = DEFAULT_AREA, published: bool = False, published_locations: bool = False
+) -> DataFrame:
     """Emails of current members located in the region by any purchase or busiest address.
 
     With `published=True` the busiest addresses and purchases come from the
-    live tables of the last `refresh_user_ip_tables` run.
+    live tables of the last `refresh_user_ip_tables` run; with
+    `published_locations=True` blocks and ZIPs come from those of `refresh_location_tables`.
     """
-    inp = Inputs(spark, root, published)
+    inp = Inputs(spark, root, published, published_locations)
     return audience.contact_emails(inp.audience(area, "any"), inp.users)
 
 
