@@ -7,7 +7,9 @@ bits. The Manhattan distance of two such vectors is a lower bound of the
 number of differing bits, so fingerprints within three bits have at least one
 half of 16 segments whose counts are equal or differ by one in one segment.
 Those half vectors are the cells of a grid; a range join looks up each cell
-and its neighbours, and the real bits decide.
+and its neighbours, and the real bits decide. Fingerprints that a cell's
+representatives join already are not compared again, so a dense cloud of near
+copies gives links in proportion to its size, not all its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import star_edges
@@ -59,28 +61,75 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("key"), "text").mapInArrow(run, "doc_id long, key long, fingerprint long")
 
 
-def near_pairs(prints: DataFrame) -> DataFrame:
-    """(src, dst) for distinct fingerprints that differ in at most three bits."""
-    fp = F.col("fingerprint")
+def segment_counts(fp: Column) -> Column:
+    """The two halves of a fingerprint, each with the bit counts of its 16 segments, two bits a count."""
     halves = F.array(F.shiftrightunsigned(fp, 32), fp.bitwiseAND(F.lit(0xFFFFFFFF)))
     # Two bits x become their count by x - (x >> 1), for all 16 segments at once.
     counts = F.transform(halves, lambda h: h - F.shiftright(h, 1).bitwiseAND(F.lit(0x55555555)))
-    cells = F.transform(counts, lambda c, half: F.struct(half.alias("half"), c.alias("cell")))
+    return F.transform(counts, lambda c, half: F.struct(half.alias("half"), c.alias("cell")))
+
+
+def differing_bits(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def pairs_with_representatives(prints: DataFrame) -> DataFrame:
+    """(src, dst): links between the fingerprints of a cell and a few of its members that stand for it.
+
+    A dense cloud of near fingerprints mostly hangs together by these, which are as many as its members.
+    """
+    cells = prints.select(F.col("fingerprint").alias("src"), F.inline(segment_counts(F.col("fingerprint"))))
+    mixed = F.xxhash64("src")
+    some = F.array_distinct(F.array(F.min("src"), F.max("src"), F.min_by("src", mixed), F.max_by("src", mixed)))
+    chosen = cells.groupBy("half", "cell").agg(some.alias("some"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    pairs = cells.join(chosen, ["half", "cell"]).select("src", F.explode("some").alias("dst"))
+    return pairs.where((F.col("src") != F.col("dst")) & (differing_bits("src", "dst") <= MAX_BITS))
+
+
+def with_roots(prints: DataFrame, stars: DataFrame) -> DataFrame:
+    """(fingerprint, root): the component of each fingerprint; one without links is its own."""
+    return prints.select("fingerprint").join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
+def pairs_between(rooted: DataFrame) -> DataFrame:
+    """(src, dst) for the roots of all fingerprints that differ in at most three bits and have different roots.
+
+    Cells within one component need no comparison. In the others, members of the
+    component with the smallest root are compared with those of other
+    components only, so a large component costs no more than its size for each outsider.
+    """
+    fp = F.col("fingerprint")
     # One count lower in one segment; the neighbour above finds this cell from its own side.
     one_less = lambda c, j: F.when(F.shiftright(c, 2 * j).bitwiseAND(F.lit(3)) > 0, c - (1 << 2 * j))
     around = F.flatten(
         F.transform(
-            cells,
+            segment_counts(fp),
             lambda s: F.transform(
                 F.array_compact(F.array(s["cell"], *[one_less(s["cell"], j) for j in range(16)])),
-                lambda c: F.struct(s["half"].alias("half"), c.alias("cell")),
+                lambda c: F.struct(s["half"].alias("half"), c.alias("cell"), (c == s["cell"]).alias("own")),
             ),
         )
     )
-    a = prints.select(fp.alias("src"), F.inline(cells))
-    b = prints.select(fp.alias("dst"), F.inline(around))
-    differ = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    return a.join(b, ["half", "cell"]).where((F.col("src") != F.col("dst")) & (differ <= MAX_BITS)).select("src", "dst")
+    in_cell = Window.partitionBy("half", "cell")
+    seen = rooted.select("fingerprint", "root", F.inline(around)).withColumns(
+        {"_low": F.min("root").over(in_cell), "_high": F.max("root").over(in_cell), "_lived_in": F.max("own").over(in_cell)}
+    )
+    open_cells = seen.where((F.col("_low") != F.col("_high")) & F.col("_lived_in"))
+    rows = saved(open_cells.select("half", "cell", "fingerprint", "root", "own", (F.col("root") == F.col("_low")).alias("low")), "open-cells")
+    wanted = F.when(F.col("low"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    a = rows.where("own").select("half", "cell", F.col("fingerprint").alias("a"), F.col("root").alias("src"), F.explode(wanted).alias("low"))
+    b = rows.select("half", "cell", F.col("fingerprint").alias("b"), F.col("root").alias("dst"), "low")
+    near = (F.col("src") != F.col("dst")) & (differing_bits("a", "b") <= MAX_BITS)
+    return a.join(b, ["half", "cell", "low"]).where(near).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+
+
+def linked_fingerprints(prints: DataFrame) -> DataFrame:
+    """(fingerprint, root) of all distinct fingerprints; those that links of at most three bits join share a root."""
+    first = saved(with_roots(prints, star_edges(pairs_with_representatives(prints))), "first-components")
+    between = star_edges(pairs_between(first)).select(F.col("node").alias("root"), F.col("root").alias("_root"))
+    return first.join(between, "root", "left").select("fingerprint", F.coalesce("_root", "root").alias("root"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -93,13 +142,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = saved(with_fingerprints(docs), "fingerprints")
     distinct = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    stars = saved(star_edges(near_pairs(distinct)), "fingerprint-links")
-    linked = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
-    member = distinct.join(linked, distinct["fingerprint"] == linked["node"])
+    member = saved(distinct.join(linked_fingerprints(distinct), "fingerprint"), "linked-fingerprints")
     first = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    joined = member.select("fingerprint", "root").join(first, "root").select("fingerprint", F.col("root").alias("component"), "component_id")
-    alone = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left_anti").select("fingerprint", F.col("fingerprint").alias("component"), F.col("first_id").alias("component_id"))
-    components = saved(joined.unionByName(alone), "fingerprint-components")
+    components = saved(member.join(first, "root").select("fingerprint", F.col("root").alias("component"), "component_id"), "fingerprint-components")
     return rows.join(components, "fingerprint").select("doc_id", "key", "fingerprint", "component", "component_id")
 
 

@@ -88,6 +88,43 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest.values()))
 
 
+def all_pairs_roots(prints):
+    """The smallest member of each fingerprint's component, by comparing all pairs."""
+    root = {p: p for p in prints}
+    for a in prints:
+        for b in [b for b in prints if root[a] != root[b] and ((a ^ b) & (2**64 - 1)).bit_count() <= 3]:
+            old, new = max(root[a], root[b]), min(root[a], root[b])
+            root = {p: new if r == old else r for p, r in root.items()}
+    return root
+
+
+def test_linked_fingerprints_equal_all_pairs(spark):
+    rng = random.Random(5)
+    signed = lambda p: p - 2**64 if p >= 2**63 else p
+    flipped = lambda p, n: p ^ sum(1 << i for i in rng.sample(range(64), n))
+    prints = set()
+    for _ in range(12):
+        at = rng.getrandbits(64)
+        prints.add(at)
+        for _ in range(25):  # a chain that drifts away, with side branches
+            at = flipped(at, rng.choice((2, 3, 3, 4)))
+            prints |= {at, flipped(at, 3), flipped(at, 4)}
+    prints = sorted(map(signed, prints))
+    found = simhash.linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"))
+    assert {r["fingerprint"]: r["root"] for r in found.collect()} == all_pairs_roots(prints)
+
+
+def test_links_of_a_dense_cloud_grow_with_its_size(spark):
+    rng = random.Random(6)
+    centre = 0x0123456789ABCDEF
+    prints = {centre} | {centre ^ sum(1 << i for i in rng.sample(range(64), rng.choice((1, 2, 3)))) for _ in range(10_000)}
+    frame = spark.createDataFrame([(p - 2**64 if p >= 2**63 else p,) for p in prints], "fingerprint long")
+    assert simhash.pairs_with_representatives(frame).count() <= 8 * len(prints)
+    first = simhash.with_roots(frame, simhash.star_edges(simhash.pairs_with_representatives(frame)))
+    assert simhash.pairs_between(first).count() <= len(prints)
+    assert simhash.linked_fingerprints(frame).select("root").distinct().count() == 1
+
+
 def test_different_texts_under_one_id_all_stay(spark):
     rows = [(1, "a stone lies in the river"), (1, "two birds sat upon a wire all day"), (1, "nothing else was said that evening"), (1, "a stone lies in the river")]
     rows += [(None, "a lone text without any id at all"), (None, "a lone text without any id at all"), (None, "a stone lies in the river"), (2, None), (3, "")]
