@@ -20,9 +20,8 @@ K = 4  # words of a k-gram
 WINDOW = 10  # words of a shared span that must be found
 POSITION_BITS = 28  # a packed fingerprint: the high bits of the hash, then the k-gram's position
 
-# Benchmark fingerprints, the windows hit in documents, and contaminated documents are
-# broadcast up to this many (about 100 MB; up to twice that if most hit documents have one
-# window); beyond it the join is left to Spark. The result is the same.
+# Benchmark fingerprints and the ids and keys of documents with hits, some 16 bytes each, are
+# broadcast up to this many (about 100 MB); beyond it the join is left to Spark. The result is the same.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -136,12 +135,11 @@ def shared_windows(docs: DataFrame, prints: DataFrame, windows: DataFrame) -> Da
         .agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("spans"))
     )
     hits = saved(hits.withColumnsRenamed({"doc_id": "hit_id", "key": "hit_key"}), "fingerprint-hits")
-    # A document may have hundreds of windows, so they count, not the rows.
-    if (hits.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_ROWS:
-        hits = F.broadcast(hits)
     same = docs["doc_id"].eqNullSafe(hits["hit_id"]) & (text_key(docs["text"]) == hits["hit_key"])
+    # Few documents are hit, so only their texts meet the lists of windows, which may be long.
+    texts = docs.select("doc_id", "text").join(broadcast_upto(hits.select("hit_id", "hit_key"), BROADCAST_ROWS), same, "left_semi")
     return (
-        docs.select("doc_id", "text").join(hits, same)
+        texts.join(hits, same)
         .select("doc_id", F.col("hit_key").alias("key"), words(F.col("text")).alias("w"), "spans")
         .select("doc_id", "key", "w", F.explode("spans").alias("s"))
         .select("doc_id", "key", "s.*", F.array_join(F.slice("w", F.col("s.start") + 1, F.col("s.length")), " ").alias("window"))
