@@ -8,8 +8,8 @@ against random ones of that alphabet: chi-squared for uniform use of the
 alphabet, Wald-Wolfowitz runs about the alphabet's middle, and lag-one serial
 correlation. A token is reported if no test rejects randomness and if ordinary
 text is unlikely to give such a token. The second question is a likelihood
-ratio: random characters of the encoding against ordinary text, by its letter
-pairs and its switches between digits, capitals and small letters. Text reaches
+ratio: random characters of the encoding against ordinary text, by the letter
+pairs of the corpus itself and by switches between digits, capitals and small letters. Text reaches
 a ratio of x with a chance of 1/x at most, which is a p-value;
 Benjamini-Hochberg control over the whole corpus, apart for each class of
 length, bounds the share of false reports. Long tokens carry more evidence, and
@@ -49,37 +49,7 @@ ALPHABETS = (
 # Normal deviates beyond which a test rejects randomness, at a p-value of 0.001.
 ONE_SIDED, TWO_SIDED = 3.0902, 3.2905
 TEXT_SWITCHES = 0.15  # character-class switches per place in ordinary identifiers and paths
-# How rarely each letter (column) follows another (row) in English, German, French and Spanish
-# words and in identifiers: -10 log10 of its share, rounded down, with "a" for 0. A tenth of
-# each share is spread evenly, for other languages.
-LETTER_PAIRS = (
-    "nrmmowsukuwopipttkkljvvwwx"
-    "nsruevwwrtxhvvgvxssvqxxwrx"
-    "pwuupvwdixqrvwiwxsvptwxxvx"
-    "msssituqjxwqvreuxponqwswwx"
-    "lspomvttlvvnrhpsthkoptvuxp"
-    "kpqrjlqpkwsnvsjsxlojosuwus"
-    "fqsvevsooxtpuqqsxpnortuxwt"
-    "ioqwfxronxrpvpmrvqmlrrsxxr"
-    "otlshvsvsvxppgjssqqjvsxvxu"
-    "awvwpxwvuwtvwwsuwwuwrwxwvw"
-    "qurtbttuouwovsutwtoruvsxuw"
-    "jussewvxjvxhtwovvttrswxylx"
-    "msvudvwwgxxtsvooxvrtswxxsx"
-    "lpoljvkqnvtprqmrspnhrrtxxu"
-    "pspqqnswmtvrpfrstkjqivuwxx"
-    "fvtulgvtpxwnvvmpwmqnrwvxpx"
-    "vxwxxxxxwxxxxwxxvvvwaxxxxx"
-    "ippsfwrqnvtqrrmsukomrstxvt"
-    "lqiqkwrlnrwqouosropgoxvxux"
-    "krrvhvuihxvrutnswloottuxtn"
-    "nqrveuutqxupqjoqtpqnvswixv"
-    "nuvwdvwwexxwtwowxwvwxxwxvv"
-    "luttouvckwxsvppvxopuvutuxx"
-    "jtlsirxvmvwonvjmomtjwowqrw"
-    "moqrjrunmwwoplllvokjttosrs"
-    "lonrkxpsorsppxqssppoeswuvq"
-)
+EVEN_SHARE = 0.1  # part of each letter's followers that is spread evenly, for pairs the corpus lacks
 FALSE_REPORTS = 0.01  # share of false reports to allow
 LENGTH_CLASSES = (32, 64)  # bounds of the three classes of length
 STEPS = 20  # histogram steps per power of ten of a p-value
@@ -153,19 +123,32 @@ def looks_random(token: Column) -> Column:
     return let(inferred_alphabet(token), battery)
 
 
-def text_evidence(token: Column) -> Column:
+def letter_pairs(docs: DataFrame) -> list[float]:
+    """How rarely each letter follows another in all texts: -log10 of its share, at 26 * letter before + letter.
+
+    Equal runs of letters are counted first, so that few rows are taken apart;
+    676 counts reach the driver. Upper and lower case count alike.
+    """
+    runs = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("run")).where(F.length("run") > 1).groupBy("run").count()
+    pairs = let(F.split("run", ""), lambda x: F.transform(x, lambda c, i: F.concat(c, F.get(x, i + 1))))
+    seen = dict(runs.select("count", F.explode(pairs).alias("pair")).where("pair IS NOT NULL").groupBy("pair").agg(F.sum("count")).collect())
+    followers = {a: sum(seen.get(a + b, 0) for b in LOWER) for a in LOWER}
+    share = lambda a, b: seen.get(a + b, 0) / followers[a] if followers[a] else 1 / 26
+    return [-math.log10((1 - EVEN_SHARE) * share(a, b) + EVEN_SHARE / 26) for a in LOWER for b in LOWER]
+
+
+def text_evidence(token: Column, pairs: list[float]) -> Column:
     """log10 of how much likelier the token is as random characters of its encoding than as ordinary text; 0 if it is not.
 
-    All alphabets count as equally likely beforehand.
+    `pairs` comes from `letter_pairs`. All alphabets count as equally likely beforehand.
     """
     kinds = F.split(F.translate(token, f"0123456789{UPPER}{LOWER}+/-_", "0" * 10 + "A" * 26 + "a" * 26 + "____"), "")
     letters = F.transform(F.split(F.lower(token), ""), lambda c: F.instr(F.lit(LOWER), c))
 
     def rarity(kind: Column, before: Column, letter: Column, letter_before: Column) -> Column:
         switch = F.when(before.isNull(), math.log10(4)).when(kind == before, -math.log10(1 - TEXT_SWITCHES)).otherwise(-math.log10(TEXT_SWITCHES / 3))
-        pair = F.substring(F.lit(LETTER_PAIRS), (letter_before - 1) * 26 + letter, F.lit(1))
         char = (
-            F.when((letter > 0) & (letter_before > 0), (F.ascii(pair) - ord("a")) / 10)
+            F.when((letter > 0) & (letter_before > 0), F.get(F.lit(pairs), (letter_before - 1) * 26 + letter - 1))
             .when(letter > 0, math.log10(26))
             .otherwise(F.when(kind == "0", 1.0).otherwise(math.log10(4)))
         )
@@ -185,14 +168,14 @@ def length_class(token: Column) -> Column:
     return F.when(F.length(token) < LENGTH_CLASSES[0], 0).when(F.length(token) < LENGTH_CLASSES[1], 1).otherwise(2)
 
 
-def evidence_thresholds(docs: DataFrame) -> list[float]:
+def evidence_thresholds(docs: DataFrame, pairs: list[float]) -> list[float]:
     """The least evidence to report, for each class of length, from all tokens of the corpus.
 
     Benjamini-Hochberg on a histogram of p-values; at most 3 x 6,000 counts reach the driver.
     """
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token"))
     histogram = (
-        tokens.groupBy(length_class(F.col("token")).alias("length"), F.floor(text_evidence(F.col("token")) * STEPS).alias("step")).count().collect()
+        tokens.groupBy(length_class(F.col("token")).alias("length"), F.floor(text_evidence(F.col("token"), pairs) * STEPS).alias("step")).count().collect()
     )
     out = []
     for c in range(len(LENGTH_CLASSES) + 1):
@@ -222,7 +205,7 @@ def touches_known(spans: Column) -> Column:
     return F.zip_with(F.split(before, ""), F.split(F.reverse(after), ""), lambda x, y: (x == "1") | (y == "1"))
 
 
-def secret_spans(text: Column, thresholds: list[float]) -> Column:
+def secret_spans(text: Column, pairs: list[float], thresholds: list[float]) -> Column:
     """(start, end, kind) of every secret in a text, by start and then by kind as listed in SHAPES; `random` comes last.
 
     A random token that touches a span of known shape is left to that span.
@@ -233,7 +216,7 @@ def secret_spans(text: Column, thresholds: list[float]) -> Column:
     )
     known = [ranked(spans(whole, pattern, group, least), i, lambda s: F.lit(None)) for i, (_, pattern, group, least) in enumerate(SHAPES)]
     tokens = ranked(spans(whole, TOKEN), len(SHAPES), lambda s: s["match"])
-    enough = lambda t: text_evidence(t) >= F.element_at(F.array(*[F.lit(x) for x in thresholds]), length_class(t) + 1)
+    enough = lambda t: text_evidence(t, pairs) >= F.element_at(F.array(*[F.lit(x) for x in thresholds]), length_class(t) + 1)
     names = F.array(*[F.lit(n) for n, *_ in SHAPES], F.lit("random"))
     secret = lambda s, touches: s["match"].isNull() | (~touches & enough(s["match"]) & looks_random(s["match"]))
     named = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.element_at(names, s["rank"] + 1).alias("kind"))
@@ -245,7 +228,8 @@ def secret_spans(text: Column, thresholds: list[float]) -> Column:
 
 def find_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
     """`docs` with the spans of all secrets of each whole text in `column`; a null text has none."""
-    return docs.withColumn(column, secret_spans(F.col("text"), evidence_thresholds(docs)))
+    pairs = letter_pairs(docs)
+    return docs.withColumn(column, secret_spans(F.col("text"), pairs, evidence_thresholds(docs, pairs)))
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:

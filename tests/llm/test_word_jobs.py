@@ -10,6 +10,7 @@ import random
 import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from georeach.llm import decontamination, licenses, secrets
@@ -57,16 +58,19 @@ def test_contamination_equals_a_plain_search(spark, documents):
     assert in_order(got.collect()) == expected_contamination(docs, items)
 
 
-def test_documents_with_many_hit_windows_are_not_forced_into_a_broadcast(spark, monkeypatch):
+def test_lists_of_hit_windows_are_never_forced_into_a_broadcast(spark, monkeypatch):
     text = " ".join(f"w{i}" for i in range(200))
     docs = spark.createDataFrame([(1, text), (2, "other words")], "doc_id long, text string")
     windows = decontamination.benchmark_windows(spark.createDataFrame([(7, text)], ITEMS))
     prints = decontamination.saved(decontamination.fingerprints(docs, windows), "test-fingerprints")
-    for limit, forced in ((1000, True), (100, False)):
+    marked, mark = [], decontamination.broadcast_upto
+    monkeypatch.setattr(decontamination, "broadcast_upto", lambda df, rows: marked.append(df) or mark(df, rows))
+    for limit, forced in ((1000, 1), (0, 0)):
         monkeypatch.setattr(decontamination, "BROADCAST_ROWS", limit)
         found = decontamination.shared_windows(docs, prints, windows)
-        assert ("strategy=broadcast" in found._jdf.queryExecution().analyzed().toString()) == forced
+        assert found._jdf.queryExecution().analyzed().toString().count("strategy=broadcast") == forced
         assert found.count() == 191
+    assert {t for df in marked for _, t in df.dtypes} <= {"bigint", "int"}
 
 
 def test_decontamination_keeps_clean_rows_and_extra_columns(spark):
@@ -183,6 +187,14 @@ def test_randomness_tests_find_random_tokens_and_pass_words(spark):
     assert not [i for i in hits if i >= len(tokens)]
 
 
+def test_letter_pairs_are_shares_of_all_texts(spark):
+    docs = spark.createDataFrame([(1, "Abab, ac-a\u00e9b"), (2, None), (3, ""), (4, "ABAB")], "doc_id long, text string")
+    pairs = secrets.letter_pairs(docs)
+    share = {a + b: 10 ** -pairs[26 * i + j] for i, a in enumerate("abc") for j, b in enumerate("abc")}
+    even = secrets.EVEN_SHARE / 26
+    assert share == pytest.approx({"aa": even, "ab": 0.9 * 4 / 5 + even, "ac": 0.9 / 5 + even, "ba": 0.9 + even, "bb": even, "bc": even} | dict.fromkeys(("ca", "cb", "cc"), 1 / 26))
+
+
 def test_random_tokens_of_every_encoding_are_found_among_many_words(spark):
     rng = random.Random(8)
     small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
