@@ -15,24 +15,26 @@ COUNT_COLUMNS = ("user_id", "ip", "ipv4", "num_events", "num_events_rank")
 TOP_COLUMNS = ("user_id", "ip", "ipv4", "num_events")
 
 
-def resolved_event_pairs(tracks: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Pre-aggregated resolved events: (user_id, ip, pairs), apart for each value of the columns `by`.
+def event_users(tracks: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(user_id, ip, pairs) of resolved events, apart for each value of the columns `by`; pairs may repeat.
 
     Events are first counted per (own user_id, email, ip), which collapses the
     hot kiosk account and gateway addresses before any shuffle join; the counts
-    then resolve identity by email and are summed per resolved (user_id, ip).
-    `pairs` is the number of (event, matching account) pairs, so an email
-    shared by two accounts counts an event for both. Unresolved events drop.
+    then resolve identity by email. Unresolved events drop.
     """
     pre = tracks.groupBy(
         *by, "user_id", F.col("context_traits_email").alias("email"), F.col("context_ip").alias("ip")
     ).agg(F.count(F.lit(1)).alias("pairs"))
-    resolved = resolve_user_ids(pre, account_identities(users), "email")
-    return (
-        drop_unidentified(resolved)
-        .groupBy(*by, "user_id", "ip")
-        .agg(F.sum("pairs").alias("pairs"))
-    )
+    return drop_unidentified(resolve_user_ids(pre, account_identities(users), "email"))
+
+
+def resolved_event_pairs(tracks: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`event_users` summed to one row per (user_id, ip) and value of the columns `by`.
+
+    `pairs` is the number of (event, matching account) pairs, so an email
+    shared by two accounts counts an event for both.
+    """
+    return event_users(tracks, users, by).groupBy(*by, "user_id", "ip").agg(F.sum("pairs").alias("pairs"))
 
 
 def count_events_by_ip(sources: Sequence[DataFrame], users: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .range_join import LAST, START, geolocate
@@ -47,6 +47,26 @@ def member_addresses(members: DataFrame, purchases: DataFrame, top_ips: DataFram
     return member_ips(addrs, members)
 
 
+def addresses_with_buyers(members: DataFrame, purchases: DataFrame, top_ips: DataFrame) -> DataFrame:
+    """`member_addresses` with a flag `buyer` on the rows of members with any purchase row, located or not."""
+    p = purchases.select("user_id", "ipv4", F.lit("purchase").alias("source"))
+    t = top_ips.select("user_id", "ipv4", F.lit("top_ip").alias("source"))
+    rows = member_ips(union_audiences([p, t]), members)
+    buyer = F.max(F.col("source") == "purchase").over(Window.partitionBy("user_id"))
+    return rows.withColumn("buyer", buyer).where(F.col("ipv4").isNotNull())
+
+
+def left_out_by_purchases(members: DataFrame, purchases: DataFrame, top_ips: DataFrame, region_blocks: DataFrame) -> DataFrame:
+    """Members whom strategy 'any' places in the region and 'purchase_first' does not.
+
+    These are the buyers with their busiest address there but no purchase
+    address, so one range join answers for both strategies.
+    """
+    addrs = addresses_with_buyers(members, purchases, top_ips).where("buyer")
+    bought = F.max(F.col("source") == "purchase").alias("bought")
+    return geolocate(addrs, region_blocks, block_cols=[]).groupBy("user_id").agg(bought).where(~F.col("bought")).select("user_id")
+
+
 def member_audience(
     members: DataFrame,
     purchases: DataFrame,
@@ -65,14 +85,12 @@ def member_audience(
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
-    addrs = member_addresses(members, purchases, top_ips)
+    if strategy == "any":
+        addrs = member_addresses(members, purchases, top_ips)
+    else:
+        addrs = addresses_with_buyers(members, purchases, top_ips).where((F.col("source") == "purchase") | ~F.col("buyer"))
     cols = [group_col] if group_col else []
     located = geolocate(addrs, region_blocks, block_cols=cols)
-    if strategy == "purchase_first":
-        buyers = purchases.select("user_id").distinct()
-        by_purchase = located.where(F.col("source") == "purchase")
-        by_top = located.where(F.col("source") == "top_ip").join(buyers, "user_id", "left_anti")
-        located = by_purchase.unionByName(by_top)
     return located.select("user_id", *cols).distinct()
 
 

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audience
+from ..functions.ip import ipv4_to_long
+from ..operators import activity, audience
 from ..operators.range_join import geolocate
 from .common import Inputs
 
@@ -35,12 +36,15 @@ def _distinct_estimate(col: str, lg_k: int) -> F.Column:
 def approx_distinct_users_per_zip(spark: SparkSession, root: str, lg_k: int = ZIP_LG_K) -> DataFrame:
     """Estimated distinct identified users per ZIP of their located events.
 
-    Only ZIPs with at least one located identified user appear.
+    Only ZIPs with at least one located identified user appear. Each address
+    gets one sketch of its users, so a busy gateway enters the range join as
+    one row; the sketches of a ZIP's addresses are then merged.
     """
     inp = Inputs(spark, root)
     zoned = inp.ip_location.where(F.col("postal_code").isNotNull())
-    located = geolocate(inp.resolved_pairs.select("user_id", "ipv4"), zoned, block_cols=["postal_code"])
-    return located.groupBy("postal_code").agg(_distinct_estimate("user_id", lg_k).alias("users_estimate"))
+    users = activity.event_users(inp.tracks, inp.users).groupBy("ip").agg(F.hll_sketch_agg("user_id", lg_k).alias("users"))
+    located = geolocate(users.select("users", ipv4_to_long("ip").alias("ipv4")), zoned, block_cols=["postal_code"])
+    return located.groupBy("postal_code").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("users_estimate"))
 
 
 def approx_top_ips(spark: SparkSession, root: str, k: int = TOP_IPS) -> DataFrame:

@@ -79,7 +79,7 @@ def members_by_area(spark: SparkSession, root: str) -> DataFrame:
 def audience_strategy_diff(spark: SparkSession, root: str, area: str = DEFAULT_AREA) -> DataFrame:
     """Users in the union audience that the purchase-first audience leaves out."""
     inp = Inputs(spark, root)
-    return inp.audience(area, "any").join(inp.audience(area, "purchase_first"), "user_id", "left_anti")
+    return audience.left_out_by_purchases(inp.members, inp.user_purchase_ip, inp.user_top_ip, inp.region_blocks(area))
 
 
 def members_by_zip(spark: SparkSession, root: str) -> DataFrame:

@@ -92,3 +92,15 @@ def test_ipv6_addresses_of_one_user_spread_over_groups(spark):
     assert counts.select(activity.group_prefix(F.col("ip"))).distinct().count() > 100
     want = counts.withColumn("num_events_rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*activity.rank_order())))
     assert activity.rank_user_ips(counts).exceptAll(want).isEmpty()
+
+
+def test_purchase_first_leaves_out_buyers_whose_purchases_lie_elsewhere(spark):
+    members = spark.createDataFrame([(u,) for u in "abcde"], "user_id string")
+    # a bought inside, b outside, c at an unknown address; d never bought; e has no address; x is no member.
+    bought = spark.createDataFrame([("a", 15), ("b", 99), ("b", 99), ("c", None), ("e", None), ("x", 99)], "user_id string, ipv4 long")
+    busiest = spark.createDataFrame([(u, 12) for u in "abcdx"], "user_id string, ipv4 long")
+    region = spark.createDataFrame([(10, 20), (12, 12)], "network_start_integer long, network_last_integer long")
+    users = lambda df: sorted(r.user_id for r in df.collect())
+    assert users(audience.member_audience(members, bought, busiest, region)) == ["a", "b", "c", "d"]
+    assert users(audience.member_audience(members, bought, busiest, region, "purchase_first")) == ["a", "d"]
+    assert users(audience.left_out_by_purchases(members, bought, busiest, region)) == ["b", "c"]
