@@ -60,10 +60,12 @@ def impossible_moves(tracks: DataFrame, ip_loc: DataFrame, fastest_kmh: float =
     The accuracy radii of both places are taken off the distance.
     """
     own = tracks.where(F.col("user_id").isNotNull()).select("message_id", "user_id", "timestamp", ipv4_to_long("context_ip").alias("ipv4"))
-    events = own.where(F.col("ipv4").isNotNull()).distinct()
+    events = own.where(F.col("ipv4").isNotNull())
     located = events.join(smallest_blocks(events, ip_loc), "ipv4").drop("ipv4")
-    pairs = with_previous(located, "user_id", ["timestamp", "message_id"]).where(F.col("previous").isNotNull())
     before = F.col("previous")
+    # A redelivered message follows its copy and makes no pair with it.
+    copy = F.struct(*located.columns).eqNullSafe(F.struct(*[before[c].alias(c) for c in located.columns]))
+    pairs = with_previous(located, "user_id", ["timestamp", "message_id"]).where(before.isNotNull() & ~copy)
     seconds = (F.col("timestamp") - before["timestamp"]).cast("interval second").cast("decimal(18,6)").cast("double")
     moves = pairs.select(
         "user_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -44,6 +45,34 @@ def test_neighbours_do_not_depend_on_the_spans(spark, hours):
     assert before == {0: None, **{n: n - 1 for n in range(1, 9)}}
 
 
+def dealt_columns(frame, capsys):
+    """Of every shuffle in the plan, the keys and the columns that its rows carry, without Spark's ids."""
+    frame.explain("formatted")
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    return {(re.sub(r"#\d+L?", "", keys), tuple(sorted(re.sub(r"#\d+L?", "", columns).split(", ")))) for columns, keys in found}
+
+
+def test_events_are_dealt_to_spans_without_a_second_copy_of_their_values(spark, capsys):
+    frame = spark.createDataFrame([("k", at(0), 1)], "key string, time timestamp_ntz, n int")
+    dealt = dealt_columns(with_previous(frame, "key", ["time", "n"]), capsys)
+    assert ("key, _span", ("_span", "key", "n", "time")) in dealt
+
+
+def test_the_last_row_of_a_span_is_found_among_ties_and_nulls(spark):
+    rows = [("k", at(0), 1, None), ("k", at(0), 1, "x"), ("k", at(0), 1, "x"), ("k", at(50), 2, None), ("k", at(99), None, "y"), (None, at(1), 5, "a"), (None, at(60), 5, "b")]
+    frame = spark.createDataFrame(rows, "key string, time timestamp_ntz, n int, place string")
+    for hours in (1, 24, 10_000):
+        got = [(r.time, r.place, r.previous and (r.previous.time, r.previous.n, r.previous.key, r.previous.place)) for r in with_previous(frame, "key", ["time", "n"], hours).collect()]
+        assert sorted(got, key=str) == sorted(
+            [
+                (at(0), None, None), (at(0), "x", (at(0), 1, "k", None)), (at(0), "x", (at(0), 1, "k", "x")),
+                (at(50), None, (at(0), 1, "k", "x")), (at(99), "y", (at(50), 2, "k", None)),
+                (at(1), "a", None), (at(60), "b", (at(1), 5, None, "a")),
+            ],
+            key=str,
+        )
+
+
 def test_purchases_match_up_to_a_week_away_and_ties_go_to_the_earlier(spark):
     week = 168
     starts = [(1, "edge", at(0)), (2, "late", at(0)), (3, "tie", at(10)), (4, "nothing", at(0)), (5, "both", at(0)), (5, "both", at(0))]
@@ -68,6 +97,19 @@ def test_moves_at_one_instant_and_through_an_unplaced_address(spark):
     assert got == {"m2": ("m1", 111, 0.0), "m3": ("m2", 111, 180.0), "m6": ("m4", 111, 360.0)}
 
 
+def test_redelivered_messages_are_dropped_without_a_shuffle_of_their_own(spark, capsys):
+    # A negative radius is made up; with it even two events at one place and time would count as a move.
+    blocks = spark.createDataFrame(
+        [("9.0.0.0/24", 150994944, 150995199, 0.0, 0.0, -5), ("9.0.1.0/24", 150995200, 150995455, 0.0, 9.0, None)],
+        "network string, network_start_integer long, network_last_integer long, latitude double, longitude double, accuracy_radius long",
+    )
+    rows = [("m1", "9.0.0.7", 0)] * 3 + [("m2", "9.0.1.7", 0.5)] * 2 + [("m3", None, 0.6), (None, "9.0.0.7", 0.7), (None, "9.0.0.7", 0.7)]
+    tracks = spark.createDataFrame([(m, "u", at(t), ip) for m, ip, t in rows], "message_id string, user_id string, timestamp timestamp_ntz, context_ip string")
+    moves = identity_in_time.impossible_moves(tracks, blocks)
+    assert sorted((str(r.message_id), r.previous_message_id, r.seconds) for r in moves.collect()) == [("None", "m2", 720.0), ("m2", "m1", 1800.0)]
+    assert not [keys for keys, _ in dealt_columns(moves, capsys) if "message_id" in keys]
+
+
 def test_homes_join_over_months_without_visits(spark):
     visits = [("u", "2", 1, 5), ("u", "1", 1, 5), ("u", "1", 4, 2), ("u", "2", 5, 9), ("u", "1", 6, 1), ("v", "3", 1, 1)]
     frame = spark.createDataFrame([(u, z, dt.date(2024, m, 1), n) for u, z, m, n in visits], "user_id string, postal_code string, month date, messages long")
