geolocate_events: join events to blocks without sorting events or repeating blocks

Symptom: geolocate_events wrote and read 66 MB of shuffle data for 51 MB of input (1,290 MB per input GB).
Evidence: 18 MB were blocks, each sent eight times to spread the events of busy addresses; 48 MB were events, which carried their address as text and as a number. Both sides were sorted, with up to 38 MB of memory in a task.
Fix: A shuffled hash join holds only blocks in memory and lets events pass unsorted, so each block is sent once, and adaptive execution splits an address with very many events. The address text is written anew from the number after the join.
Effect: at 1 GB of input CPU 295 -> 264 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 0 MB; at 6 GB of input CPU 945 -> 857 s, shuffle 4.14 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 201 -> 0 MB; with hot keys, at 1 GB of input CPU 350 -> 257 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 201 -> 0 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km
-from ..functions.ip import ipv4_to_long
+from ..functions.ip import ipv4_to_long, long_to_ipv4
 from ..functions.text import billing_postal_code
 from ..operators import activity, audience, studies
 from ..operators.ipv6_join import ipv6_audience
@@ -28,8 +28,12 @@ def geolocate_events(spark: SparkSession, root: str) -> DataFrame:
     events = inp.t.read("tracks", ["message_id", "user_id", "context_ip"]).select(
         "message_id", "user_id", F.col("context_ip").alias("ip"), ipv4_to_long("context_ip").alias("ipv4")
     )
-    located = geolocate(events, inp.ip_location, block_cols=["network", "postal_code", "geoname_id"], spread_by="message_id")
-    return located.select("message_id", "user_id", "ip", "ipv4", "network", "postal_code", "geoname_id")
+    # A hash join holds only the blocks of a task's addresses and lets events pass
+    # unsorted. So a gateway's events take no memory, and no block is repeated to
+    # spread them; adaptive execution splits them once they are many.
+    located = geolocate(events, inp.ip_location.hint("shuffle_hash"), block_cols=["network", "postal_code", "geoname_id"])
+    # A usable address has one spelling, so its text is written anew and doesn't travel through the join.
+    return located.select("message_id", "user_id", long_to_ipv4("ipv4").alias("ip"), "ipv4", "network", "postal_code", "geoname_id")
 
 
 def region_ip_blocks(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,13 @@ connection over the same Parquet tables."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 import os
+import re
 import tempfile
 
 import pytest
@@ -109,3 +112,12 @@ def assert_same_rows(spark_df, expected: list[tuple]):
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected\nunexpected: {extra}\nmissing: {missing}"
         )
+
+
+def dealt_columns(df) -> list[tuple[str, set[str]]]:
+    """For each shuffle of the plan, the keys that deal out its rows and the columns that these carry."""
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain("formatted")
+    text = re.sub(r"#\d+L?", "", out.getvalue())
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", text)
+    return [(keys, set(columns.split(", "))) for columns, keys in found]

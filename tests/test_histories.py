@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 import pytest
 
@@ -11,7 +10,7 @@ from georeach.operators import identity_in_time, residence
 from georeach.operators.in_time import with_nearest_marks, with_previous
 from georeach.plans import histories, histories_sql as sql
 
-from conftest import assert_same_rows, data_dir, duckdb_rows
+from conftest import assert_same_rows, data_dir, dealt_columns, duckdb_rows
 
 NAMES = ["anonymous_event_attribution", "membership_purchase_match", "impossible_travel", "home_zip_history", "block_zip_inference"]
 
@@ -45,17 +44,9 @@ def test_neighbours_do_not_depend_on_the_spans(spark, hours):
     assert before == {0: None, **{n: n - 1 for n in range(1, 9)}}
 
 
-def dealt_columns(frame, capsys):
-    """Of every shuffle in the plan, the keys and the columns that its rows carry, without Spark's ids."""
-    frame.explain("formatted")
-    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
-    return {(re.sub(r"#\d+L?", "", keys), tuple(sorted(re.sub(r"#\d+L?", "", columns).split(", ")))) for columns, keys in found}
-
-
-def test_events_are_dealt_to_spans_without_a_second_copy_of_their_values(spark, capsys):
+def test_events_are_dealt_to_spans_without_a_second_copy_of_their_values(spark):
     frame = spark.createDataFrame([("k", at(0), 1)], "key string, time timestamp_ntz, n int")
-    dealt = dealt_columns(with_previous(frame, "key", ["time", "n"]), capsys)
-    assert ("key, _span", ("_span", "key", "n", "time")) in dealt
+    assert ("key, _span", {"key", "time", "n", "_span"}) in dealt_columns(with_previous(frame, "key", ["time", "n"]))
 
 
 def test_the_last_row_of_a_span_is_found_among_ties_and_nulls(spark):
@@ -97,7 +88,7 @@ def test_moves_at_one_instant_and_through_an_unplaced_address(spark):
     assert got == {"m2": ("m1", 111, 0.0), "m3": ("m2", 111, 180.0), "m6": ("m4", 111, 360.0)}
 
 
-def test_redelivered_messages_are_dropped_without_a_shuffle_of_their_own(spark, capsys):
+def test_redelivered_messages_are_dropped_without_a_shuffle_of_their_own(spark):
     # A negative radius is made up; with it even two events at one place and time would count as a move.
     blocks = spark.createDataFrame(
         [("9.0.0.0/24", 150994944, 150995199, 0.0, 0.0, -5), ("9.0.1.0/24", 150995200, 150995455, 0.0, 9.0, None)],
@@ -107,7 +98,7 @@ def test_redelivered_messages_are_dropped_without_a_shuffle_of_their_own(spark,
     tracks = spark.createDataFrame([(m, "u", at(t), ip) for m, ip, t in rows], "message_id string, user_id string, timestamp timestamp_ntz, context_ip string")
     moves = identity_in_time.impossible_moves(tracks, blocks)
     assert sorted((str(r.message_id), r.previous_message_id, r.seconds) for r in moves.collect()) == [("None", "m2", 720.0), ("m2", "m1", 1800.0)]
-    assert not [keys for keys, _ in dealt_columns(moves, capsys) if "message_id" in keys]
+    assert not [keys for keys, _ in dealt_columns(moves) if "message_id" in keys]
 
 
 def test_homes_join_over_months_without_visits(spark):
